@@ -113,3 +113,17 @@ def canonical_measurements(batch_validation: DataFrame, event_validation: DataFr
                 "event_time", "source", "schema_version")))
         parts = batch.unionByName(events)
     return finish_canonical(parts, processed_at)
+
+
+def merge_canonical(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """Keyed upsert of canonical rows: an update's batch row replaces the target
+    row with its record_id; an event whose event_id the target holds is ignored;
+    everything else is inserted.  Idempotent: merging the same updates again
+    gives the same table."""
+    batch = updates.filter(F.col("event_id").isNull())
+    events = updates.filter(F.col("event_id").isNotNull())
+    kept = target.join(batch.select("record_id"), "record_id", "left_anti")
+    new_events = events.join(target.filter(F.col("event_id").isNotNull()).select("event_id"),
+                             "event_id", "left_anti")
+    current = kept.join(new_events.select("record_id"), "record_id", "left_anti")
+    return current.unionByName(batch).unionByName(new_events).select(*SILVER_COLUMNS)

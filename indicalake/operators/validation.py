@@ -16,6 +16,7 @@ from indicalake.functions.text import (
 )
 from indicalake.operators.dims import bounded_broadcast, key_set
 from indicalake.rules import DEFAULT_RULES, ContractRules
+from indicalake.sources.schemas import EVENT_FIELDS
 
 UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
@@ -34,10 +35,15 @@ def failures_of(checks: list[tuple[str, Column]]) -> Column:
                                      for name, ok in checks]))
 
 
-def _with_dimension_hits(df: DataFrame, uf: DataFrame, municipio: DataFrame) -> DataFrame:
+def register_keys(uf: DataFrame, municipio: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct state and municipality codes, each broadcast after a size check."""
+    return (bounded_broadcast(key_set(uf, "sigla_uf", "_uf_key")),
+            bounded_broadcast(key_set(municipio, "id_municipio", "_mun_key")))
+
+
+def _with_dimension_hits(df: DataFrame, keys: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Join normalised state and municipality codes against the registers."""
-    states = bounded_broadcast(key_set(uf, "sigla_uf", "_uf_key"))
-    cities = bounded_broadcast(key_set(municipio, "id_municipio", "_mun_key"))
+    states, cities = keys
     return (df.join(states, df["_uf_norm"] == states["_uf_key"], "left")
               .join(cities, df["_mun_norm"] == cities["_mun_key"], "left")
               .drop("_uf_key", "_mun_key"))
@@ -45,7 +51,8 @@ def _with_dimension_hits(df: DataFrame, uf: DataFrame, municipio: DataFrame) ->
 
 def validate_assessments(avaliacao: DataFrame, arquivos: DataFrame, uf: DataFrame,
                          municipio: DataFrame, rules: ContractRules = DEFAULT_RULES,
-                         keep_lineage: bool = False) -> DataFrame:
+                         keep_lineage: bool = False,
+                         keys: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Normalise raw assessment rows to contract types and list broken rules.
 
     The file manifest gives each row's rate unit; a percentage is divided by
@@ -59,7 +66,7 @@ def validate_assessments(avaliacao: DataFrame, arquivos: DataFrame, uf: DataFram
             .join(files, avaliacao["arquivo"] == files["_arq"], "left").drop("_arq")
             .withColumn("_uf_norm", normalize_state("sigla_uf"))
             .withColumn("_mun_norm", pad_code("id_municipio", rules.code_width)))
-    df = _with_dimension_hits(base, uf, municipio)
+    df = _with_dimension_hits(base, keys or register_keys(uf, municipio))
 
     ano = parse_int_text("ano")
     rede = parse_int_text("rede")
@@ -121,7 +128,6 @@ def is_json_number(t: Column) -> Column:
 
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_v`` (the payload as VARIANT, NULL unless a JSON object) and ``_t_<key>`` types."""
-    from indicalake.sources.schemas import EVENT_FIELDS
     is_obj = F.col(payload).rlike(JSON_OBJECT_START)
     parsed = df.withColumn("_v", F.when(is_obj, F.try_parse_json(F.col(payload))))
     return parsed.select("*", *[json_field_type(k).alias(f"_t_{k}") for k, _ in EVENT_FIELDS])
@@ -132,63 +138,74 @@ def _get(key: str, typ: str) -> Column:
 
 
 def validate_events(eventos: DataFrame, uf: DataFrame, municipio: DataFrame,
-                    rules: ContractRules = DEFAULT_RULES) -> DataFrame:
+                    rules: ContractRules = DEFAULT_RULES,
+                    keys: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Parse landed event lines against the nine-field event contract.
 
     A line that is not a JSON object fails ``json`` alone.  Types are checked
     on the JSON value itself, so a quoted number or a JSON null fails its
     rule.  Repeated deliveries are validated independently.
+
+    The work is staged as typed values, then one boolean per rule, then the
+    outputs, so every rule is evaluated once per row however often it is used.
     """
     p = parse_payload(eventos)
-    t = {k: F.col(f"_t_{k}") for k in ("event_id", "event_time", "schema_version", "ano",
-                                       "sigla_uf", "id_municipio", "rede",
-                                       "taxa_alfabetizacao", "source")}
-    is_str = {k: t[k] == "STRING" for k in t}
-    s = {k: F.when(is_str[k], _get(k, "string")) for k in
-         ("event_id", "event_time", "schema_version", "sigla_uf", "id_municipio", "source")}
-    p = (p.withColumn("_uf_norm", normalize_state(s["sigla_uf"]))
-          .withColumn("_mun_norm", pad_code(s["id_municipio"], rules.code_width)))
-    df = _with_dimension_hits(p, uf, municipio)
-
-    event_time = F.when(F.coalesce(s["event_time"].rlike(ISO_INSTANT), F.lit(False)),
-                        s["event_time"].try_cast("timestamp"))
-    ano = F.when(is_json_integer(t["ano"]), _get("ano", "bigint"))
-    rede = F.when(is_json_integer(t["rede"]), _get("rede", "bigint"))
-    rate = F.when(is_json_number(t["taxa_alfabetizacao"]), _get("taxa_alfabetizacao", "double"))
-    is_obj = F.col("_v").isNotNull()
+    t = {k: F.col(f"_t_{k}") for k, _ in EVENT_FIELDS}
+    strings = ("event_id", "event_time", "schema_version", "sigla_uf", "id_municipio", "source")
+    typed = p.select(
+        "seq", "arquivo", "chegada", "payload", F.col("_v").isNotNull().alias("_obj"),
+        *[F.when(t[k] == "STRING", _get(k, "string")).alias(f"_s_{k}") for k in strings],
+        F.when(is_json_integer(t["ano"]), _get("ano", "bigint")).alias("_ano"),
+        F.when(is_json_integer(t["rede"]), _get("rede", "bigint")).alias("_rede"),
+        F.when(is_json_number(t["taxa_alfabetizacao"]),
+               _get("taxa_alfabetizacao", "double")).alias("_rate"),
+    )
+    typed = typed.select(
+        "*",
+        normalize_state("_s_sigla_uf").alias("_uf_norm"),
+        pad_code("_s_id_municipio", rules.code_width).alias("_mun_norm"),
+        F.when(F.col("_s_event_time").rlike(ISO_INSTANT),
+               F.col("_s_event_time").try_cast("timestamp")).alias("_et"),
+    )
+    df = _with_dimension_hits(typed, keys or register_keys(uf, municipio))
     limit = F.col("chegada") + F.expr(f"INTERVAL {rules.max_future_seconds} SECONDS")
     ok = {
-        "event_id": s["event_id"].rlike(UUID),
-        "event_time": event_time.isNotNull(),
-        "future": event_time.isNull() | (event_time <= limit),
-        "version": s["schema_version"].isin(*rules.event_versions),
-        "year": ano.between(rules.min_year, rules.max_year),
+        "event_id": F.col("_s_event_id").rlike(UUID),
+        "event_time": F.col("_et").isNotNull(),
+        "future": F.col("_et").isNull() | (F.col("_et") <= limit),
+        "version": F.col("_s_schema_version").isin(*rules.event_versions),
+        "year": F.col("_ano").between(rules.min_year, rules.max_year),
         "state": F.col("_uf_key_hit"),
         "municipality_format": F.col("_mun_norm").isNotNull(),
         "municipality_unknown": F.col("_mun_norm").isNull() | F.col("_mun_key_hit").isNotNull(),
-        "network": rede.isin(*rules.networks),
-        "rate": rate.between(0.0, 1.0) & is_finite(rate),
-        "source": F.length(space_trim(s["source"])) > 0,
+        "network": F.col("_rede").isin(*rules.networks),
+        "rate": F.col("_rate").between(0.0, 1.0),
+        "source": F.length(space_trim("_s_source")) > 0,
     }
-    okc = {k: F.coalesce(v, F.lit(False)) for k, v in ok.items()}
-    failures = F.when(~is_obj, F.array(F.lit("json"))).otherwise(failures_of(list(ok.items())))
-
-    def keep(name: str, value: Column) -> Column:
-        return F.when(is_obj & okc[name], value)
-
-    return df.select(
+    flags = df.select(
+        "seq", "arquivo", "chegada", "payload", "_obj", "_s_event_id", "_et",
+        "_s_schema_version", "_ano", "_uf_norm", "_mun_norm", "_rede", "_rate", "_s_source",
+        *[(F.col("_obj") & F.coalesce(v, F.lit(False))).alias(f"_ok_{k}") for k, v in ok.items()])
+    failures = F.when(~F.col("_obj"), F.array(F.lit("json"))).otherwise(
+        failures_of([(k, F.col(f"_ok_{k}")) for k in ok]))
+    staged = flags.select("*", failures.alias("failures"))
+
+    def keep(name: str, value: str) -> Column:
+        return F.when(F.col(f"_ok_{name}"), F.col(value))
+
+    return staged.select(
         "seq", "arquivo", "chegada",
-        keep("event_id", s["event_id"]).alias("event_id"),
-        F.when(is_obj & okc["event_time"] & okc["future"], event_time).alias("event_time"),
-        keep("version", s["schema_version"]).alias("schema_version"),
-        keep("year", ano.cast("int")).alias("ano"),
-        keep("state", F.col("_uf_norm")).alias("sigla_uf"),
-        F.when(is_obj & okc["municipality_format"] & okc["municipality_unknown"],
+        keep("event_id", "_s_event_id").alias("event_id"),
+        F.when(F.col("_ok_event_time") & F.col("_ok_future"), F.col("_et")).alias("event_time"),
+        keep("version", "_s_schema_version").alias("schema_version"),
+        keep("year", "_ano").cast("int").alias("ano"),
+        keep("state", "_uf_norm").alias("sigla_uf"),
+        F.when(F.col("_ok_municipality_format") & F.col("_ok_municipality_unknown"),
                F.col("_mun_norm")).alias("id_municipio"),
-        keep("network", rede.cast("int")).alias("rede"),
-        keep("rate", rate).alias("taxa_alfabetizacao"),
-        keep("source", s["source"]).alias("source"),
-        failures.alias("failures"),
-        (F.size(failures) == 0).alias("valido"),
+        keep("network", "_rede").cast("int").alias("rede"),
+        keep("rate", "_rate").alias("taxa_alfabetizacao"),
+        keep("source", "_s_source").alias("source"),
+        "failures",
+        (F.size("failures") == 0).alias("valido"),
         "payload", F.col("_mun_norm").alias("_mun_code"),
     )

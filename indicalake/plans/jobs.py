@@ -274,3 +274,178 @@ def run_cost(spark, tables_dir, preco_hora: float = 2.0, preco_milhao: float = 0
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# --- models ---------------------------------------------------------------------------
+
+def feature_table(spark, tables_dir):
+    from indicalake.operators import ml
+    t, lh = lakehouse(spark, tables_dir)
+    return ml.feature_table(lh.indicators, t.municipio, t.uf)
+
+
+def _fitted(spark, tables_dir):
+    from indicalake.operators import ml
+    rows = ml.design(feature_table(spark, tables_dir)).persist()
+    train, test, last = ml.split_last_year(rows)
+    n_train, n_test = train.count(), test.count()
+    model = ml.fit_linear(train)
+    return rows, train, test, model, n_train, n_test
+
+
+def rate_regression(spark, tables_dir):
+    from indicalake.operators import ml
+    _, _, _, model, n_train, _ = _fitted(spark, tables_dir)
+    return ml.coefficients(model, spark, n_train)
+
+
+def model_comparison(spark, tables_dir):
+    from indicalake.operators import ml
+    _, train, test, model, n_train, n_test = _fitted(spark, tables_dir)
+    mean = train.agg(F.avg("taxa")).first()[0]
+    base = ml.error_metrics(test.withColumn("prediction", F.lit(mean).cast("double")))
+    reg = ml.error_metrics(model.transform(test))
+    counts = [F.lit(n_train).cast("long").alias("linhas_treino"),
+              F.lit(n_test).cast("long").alias("linhas_teste")]
+    return (base.select(F.lit("baseline").alias("modelo"), "*", *counts)
+            .unionByName(reg.select(F.lit("regressao").alias("modelo"), "*", *counts)))
+
+
+def vulnerability_clusters(spark, tables_dir, k: int = 4, seed: int = 42):
+    from indicalake.operators import ml
+    t, lh = lakehouse(spark, tables_dir)
+    rated = lh.indicators.filter((F.col("rede") == 0) & F.col("taxa_alfabetizacao_media").isNotNull())
+    latest = rated.groupBy("id_municipio").agg(F.max("ano").alias("ano"))
+    rate = (rated.join(latest, ["id_municipio", "ano"])
+            .groupBy("id_municipio").agg(F.avg("taxa_alfabetizacao_media").alias("taxa")))
+    pts = (t.municipio.filter(F.col("renda_per_capita").isNotNull() & F.col("idhm").isNotNull()
+                              & F.col("populacao").isNotNull())
+           .join(rate, "id_municipio")
+           .select("id_municipio", "renda_per_capita", "idhm",
+                   F.log("populacao").alias("log_populacao"), "taxa"))
+    cols = ["renda_per_capita", "idhm", "log_populacao", "taxa"]
+    clustered = ml.kmeans_clusters(ml.standardized(pts, cols), cols, k, seed)
+    return clustered.select("id_municipio", "cluster")
+
+
+# --- jobs that write tables -----------------------------------------------------------
+
+def _run(spark, tables_dir, name: str, run_id: str):
+    from indicalake.plans.pipeline import Run
+    from indicalake.session import new_workspace
+    return Run(spark, RawTables(spark, tables_dir), new_workspace(spark, name), run_id)
+
+
+def bronze_batch_load(spark, tables_dir, run_id: str = "bronze-load"):
+    """Land the raw assessment rows with lineage (twice, to show a rerun replaces)."""
+    from indicalake.plans.pipeline import load_bronze_batch
+    run = _run(spark, tables_dir, "bronze_batch_load", run_id)
+    load_bronze_batch(run)
+    return load_bronze_batch(run)
+
+
+def quarantine_records(spark, tables_dir, run_id: str = "quarantine"):
+    from indicalake.plans.pipeline import write_quarantine
+    from indicalake.sources.schemas import QUARANTINE_SCHEMA
+    from indicalake.sources.sinks import read_table
+    run = _run(spark, tables_dir, "quarantine_records", run_id)
+    lh = Lakehouse.from_tables(run.tables)
+    write_quarantine(run, lh)
+    write_quarantine(run, lh)
+    return (read_table(spark, run.quarantine_path, QUARANTINE_SCHEMA)
+            .filter(F.col("run_id") == run_id).select(*QUARANTINE_SCHEMA.fieldNames()))
+
+
+def stage_audit(spark, tables_dir, run_id: str = "stage-audit"):
+    from indicalake.plans.pipeline import build_silver
+    run = _run(spark, tables_dir, "stage_audit", run_id)
+    build_silver(run, Lakehouse.from_tables(run.tables))
+    from indicalake.sources.schemas import AUDIT_SCHEMA
+    return (run.audit_rows().filter(F.col("task_name") == "silver")
+            .select(*AUDIT_SCHEMA.fieldNames()))
+
+
+def gold_publish(spark, tables_dir, floor: float = 0.8, run_id: str = "gold"):
+    from indicalake.plans.pipeline import gate_and_publish
+    run = _run(spark, tables_dir, "gold_publish", run_id)
+    silver = Lakehouse.from_tables(run.tables).silver
+    passed, counts = gate_and_publish(run, silver, floor)
+    return spark.createDataFrame([(m, passed, n) for m, n in counts.items()],
+                                 "mart string, published boolean, row_count long")
+
+
+def end_to_end_run(spark, tables_dir, run_id: str = "daily"):
+    from indicalake.plans.pipeline import run_daily_job
+    run = _run(spark, tables_dir, "end_to_end_run", run_id)
+    return run_daily_job(run).select("run_id", "task_name", "status", "rows_read",
+                                     "rows_written", "rows_rejected")
+
+
+def monitoring_census(spark, tables_dir, run_id: str = "census"):
+    from indicalake.plans.pipeline import (
+        census, census_targets, load_bronze_batch, raw_events, silver_table, build_silver,
+    )
+    from indicalake.sources.sinks import Publisher, overwrite_table
+    run = _run(spark, tables_dir, "monitoring_census", run_id)
+    load_bronze_batch(run)
+    overwrite_table(raw_events(run.tables.eventos), run.path("bronze", "eventos"))
+    build_silver(run, Lakehouse.from_tables(run.tables))
+    silver = silver_table(run)
+    Publisher(spark, run.path("gold")).publish(
+        {"indicador_municipio": marts.municipality_indicators(silver),
+         "resumo_uf": marts.state_summary(silver)}, run_id)
+    return census(run, census_targets(run))
+
+
+def incremental_partition_load(spark, tables_dir, cutoff: str = CUTOFF):
+    """First load: files received before ``cutoff``; second: the others (and
+    files missing from the manifest), replacing only the years they contain."""
+    from indicalake.session import new_workspace
+    from indicalake.sources.sinks import overwrite_partitions, overwrite_table
+    t = RawTables(spark, tables_dir)
+    ts = F.lit(cutoff).cast("timestamp")
+    early = t.arquivos.filter(F.col("recebido_em") < ts).select("arquivo")
+    first = t.avaliacao.join(early, "arquivo", "left_semi")
+    second = t.avaliacao.join(early, "arquivo", "left_anti")
+    path = new_workspace(spark, "incremental_partition_load") + "/silver_batch"
+    overwrite_table(Lakehouse(first, t.arquivos, None, t.uf, t.municipio).silver, path, ["ano"])
+    update = Lakehouse(second, t.arquivos, None, t.uf, t.municipio).silver
+    overwrite_partitions(update, path, ["ano"])
+    overwrite_partitions(update, path, ["ano"])
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+
+
+def silver_merge_upsert(spark, tables_dir, cutoff: str = CUTOFF):
+    """Merge late files and events into the canonical table built before ``cutoff``."""
+    from indicalake.operators.canonical import merge_canonical
+    from indicalake.session import new_workspace
+    from indicalake.sources.sinks import Publisher
+    t = RawTables(spark, tables_dir)
+    root = new_workspace(spark, "silver_merge_upsert")
+    pub = Publisher(spark, root)
+    pub.publish({"silver": Lakehouse.received_before(t, cutoff).silver}, "initial")
+    updates = Lakehouse.received_from(t, cutoff).silver
+    for attempt in ("merge", "merge-again"):
+        pub.publish({"silver": merge_canonical(pub.read("silver"), updates)}, attempt)
+    return pub.read("silver").select(*SILVER_COLUMNS)
+
+
+def serving_documents(spark, tables_dir):
+    from indicalake.operators.serving import serving_documents as docs
+    return docs(lakehouse(spark, tables_dir)[1].indicators)
+
+
+def serving_sync(spark, tables_dir, cutoff: str = CUTOFF):
+    """Sync documents built before ``cutoff``, then documents over all data, into
+    an initially empty store kept as a versioned table."""
+    from indicalake.operators.serving import serving_documents as docs
+    from indicalake.operators.serving import sync_documents
+    from indicalake.session import new_workspace
+    from indicalake.sources.sinks import Publisher
+    t = RawTables(spark, tables_dir)
+    pub = Publisher(spark, new_workspace(spark, "serving_sync"))
+    store = spark.createDataFrame([], "doc_key string, documento string")
+    for i, lh in enumerate([Lakehouse.received_before(t, cutoff), Lakehouse.from_tables(t)]):
+        pub.publish({"store": sync_documents(store, docs(lh.indicators))}, f"sync-{i}")
+        store = pub.read("store")
+    return store

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from indicalake.operators import canonical, marts
 from indicalake.operators.validation import (
-    BATCH_COLUMNS, EVENT_COLUMNS, validate_assessments, validate_events,
+    BATCH_COLUMNS, EVENT_COLUMNS, register_keys, validate_assessments, validate_events,
 )
 from indicalake.rules import DEFAULT_RULES, LITERACY_CUTS, ContractRules
 from indicalake.sources.tables import RawTables
@@ -53,11 +53,16 @@ class Lakehouse:
         events = tables.eventos.filter(F.col("chegada") >= F.lit(cutoff).cast("timestamp"))
         return cls(rows, tables.arquivos, events, tables.uf, tables.municipio, **kw)
 
+    @cached_property
+    def register_keys(self) -> tuple[DataFrame, DataFrame]:
+        """State and municipality codes, size-checked once for broadcasting."""
+        return register_keys(self.uf, self.municipio)
+
     @cached_property
     def batch_validated(self) -> DataFrame:
         """Validated assessment rows with receipt time and raw fields kept."""
         return validate_assessments(self.avaliacao, self.arquivos, self.uf, self.municipio,
-                                    self.rules, keep_lineage=True)
+                                    self.rules, keep_lineage=True, keys=self.register_keys)
 
     @property
     def batch_validation(self) -> DataFrame:
@@ -67,7 +72,8 @@ class Lakehouse:
     def events_validated(self) -> DataFrame | None:
         if self.eventos is None:
             return None
-        return validate_events(self.eventos, self.uf, self.municipio, self.rules)
+        return validate_events(self.eventos, self.uf, self.municipio, self.rules,
+                               keys=self.register_keys)
 
     @property
     def event_validation(self) -> DataFrame | None:

@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 from indicalake.sources.schemas import RAW_SCHEMAS
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least the cluster's default parallelism.
+
+    A small input stored as one file with one row group scans as a single
+    task, which would leave every core but one idle during row-wise
+    parsing.  Only then is it spread round-robin; a large input already has
+    many splits and passes through without a shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 class RawTables:
     """Raw inputs stored as ``<root>/<name>.parquet``.
 
@@ -61,11 +73,11 @@ class RawTables:
 
     @cached_property
     def avaliacao(self) -> DataFrame:
-        return self.read("avaliacao")
+        return spread(self.read("avaliacao"))
 
     @cached_property
     def eventos(self) -> DataFrame:
-        return self.read_or_empty("eventos")
+        return spread(self.read_or_empty("eventos"))
 
     @cached_property
     def execucoes(self) -> DataFrame:
