@@ -449,3 +449,54 @@ def serving_sync(spark, tables_dir, cutoff: str = CUTOFF):
         pub.publish({"store": sync_documents(store, docs(lh.indicators))}, f"sync-{i}")
         store = pub.read("store")
     return store
+
+
+def ml_experiment_log(spark, tables_dir, experiment_run_id: str = "experiment"):
+    """Record both compared models as experiments: parameters, features, a
+    content version of the training and test rows, counts and metrics.  The
+    experiments table, coefficients and known limitations are written under
+    the shared folder."""
+    from indicalake.operators import ml
+    from indicalake.session import new_workspace
+    from indicalake.sources.sinks import overwrite_partitions, overwrite_table
+    rows, train, test, model, n_train, n_test = _fitted(spark, tables_dir)
+    root = new_workspace(spark, "ml_experiment_log")
+    content = F.xxhash64(*["ano", "sigla_uf", "id_municipio", "taxa", *ml.NUMERIC_FEATURES,
+                           "regiao"]).cast("decimal(38,0)")
+    version = (rows.agg(F.count(F.lit(1)).alias("n"), F.sum(content).alias("h"))
+               .select(F.sha2(F.concat_ws(":", F.col("n").cast("string"),
+                                          F.col("h").cast("string")), 256).alias("versao_dados")))
+    cmp = model_comparison(spark, tables_dir)
+    meta = spark.createDataFrame(
+        [("baseline", "{}", []),
+         ("regressao", '{"intercept": true, "regularizacao": 0}', list(ml.TERMS))],
+        "modelo string, parametros string, features array<string>")
+    limits = ("Unweighted means mixing batch and event rows; last year held out only; "
+              "no uncertainty estimates.")
+    log = (cmp.join(meta, "modelo").join(version, how="inner", on=F.lit(True))
+           .select(F.lit(experiment_run_id).alias("experiment_run_id"), "modelo", "parametros",
+                   "features", "versao_dados", "linhas_treino", "linhas_teste", "rmse", "mae",
+                   "r2", F.lit(limits).alias("limitacoes")))
+    overwrite_partitions(log, f"{root}/experiments", ["experiment_run_id"])
+    overwrite_table(ml.coefficients(model, spark, n_train),
+                    f"{root}/artefacts/{experiment_run_id}/coefficients")
+    return (spark.read.parquet(f"{root}/experiments")
+            .filter(F.col("experiment_run_id") == experiment_run_id)
+            .select("experiment_run_id", "modelo", "parametros", "features", "versao_dados",
+                    "linhas_treino", "linhas_teste", "rmse", "mae", "r2"))
+
+
+def quarantine_replay(spark, tables_dir, run_id: str = "replay"):
+    """Repair events rejected only for a rate sent in percent and republish
+    them once, under a replay audit record (replaying again adds nothing)."""
+    from indicalake.operators.replay import replay_percent_rates
+    from indicalake.plans.pipeline import Run
+    from indicalake.session import new_workspace
+    run = Run(spark, RawTables(spark, tables_dir), new_workspace(spark, "quarantine_replay"), run_id)
+    lh = Lakehouse.from_tables(run.tables)
+    for _ in range(2):
+        replay_percent_rates(run, lh.events_validated)
+    return (spark.read.parquet(run.path("replays"))
+            .filter(F.col("replay_run_id") == run_id)
+            .select("event_id_original", "seq", "event_time", "ano", "sigla_uf", "id_municipio",
+                    "rede", "taxa_alfabetizacao", "source", "replay_run_id"))
