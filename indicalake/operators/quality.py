@@ -51,8 +51,8 @@ def coverage(silver: DataFrame, municipio: DataFrame, floor: float = 0.8,
 def blocking_checks(silver: DataFrame, uf: DataFrame, municipio: DataFrame,
                     floor: float = 0.8) -> DataFrame:
     """The ten blocking checks as (check_name, violations, passed) rows."""
-    states = bounded_broadcast(key_set(uf, "sigla_uf", "_uf"))
-    cities = bounded_broadcast(key_set(municipio, "id_municipio", "_mun"))
+    states = bounded_broadcast(key_set(uf, "sigla_uf", "_uf"), bound_by=uf)
+    cities = bounded_broadcast(key_set(municipio, "id_municipio", "_mun"), bound_by=municipio)
     s = (silver.join(states, silver["sigla_uf"] == states["_uf"], "left")
                .join(cities, silver["id_municipio"] == cities["_mun"], "left"))
     def nn(c: str) -> Column:

@@ -90,3 +90,29 @@ def run_cost(runs: DataFrame, preco_hora: float = 2.0, preco_milhao: float = 0.0
                 F.coalesce(F.sum("rows_read"), F.lit(0)).cast("long").alias("linhas")))
     return out.withColumn("custo", F.col("duracao_segundos") / 3600.0 * preco_hora
                           + F.col("linhas") / 1_000_000.0 * preco_milhao)
+
+
+# Reference SQL (DuckDB) for the run-audit reports, used by the tests as an
+# independent statement of what the DataFrame code computes.
+RUN_COST_SQL = """
+WITH r AS (SELECT DISTINCT * FROM execucoes)
+SELECT run_id, count(*)::BIGINT AS tarefas,
+       coalesce(sum((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 0.0) AS duracao_segundos,
+       coalesce(sum(rows_read), 0)::BIGINT AS linhas,
+       coalesce(sum((epoch_us(finished_at) - epoch_us(started_at)) / 1e6), 0.0) / 3600.0 * 2.0
+         + coalesce(sum(rows_read), 0) / 1000000.0 * 0.05 AS custo
+FROM r GROUP BY run_id
+"""
+
+VOLUME_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM execucoes),
+ok AS (SELECT run_id, task_name, started_at, rows_read FROM r
+       WHERE status = 'SUCCESS' AND rows_read IS NOT NULL),
+w AS (SELECT *, avg(rows_read) OVER (PARTITION BY task_name ORDER BY started_at, run_id
+                                     ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS media_recente
+      FROM ok),
+v AS (SELECT *, CASE WHEN media_recente <> 0 THEN rows_read / media_recente - 1 END AS variacao FROM w)
+SELECT run_id, task_name, started_at, rows_read, media_recente, variacao,
+       CASE WHEN variacao < -0.3 THEN 'drop' WHEN variacao > 0.3 THEN 'rise' END AS alerta
+FROM v
+"""

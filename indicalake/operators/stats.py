@@ -20,11 +20,13 @@ def exact_percentiles(df: DataFrame, group: Sequence[str], value: str,
     partitions.  Only the two order statistics around each wanted position
     are kept.  Output: the group columns plus one column per entry of ``probs``.
     """
+    from indicalake.session import materialize
     g = list(group)
     vals = df.select(*g, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    tagged = (vals.repartitionByRange(*g, "_x").sortWithinPartitions(*g, "_x")
-              .select(*g, "_x", F.spark_partition_id().alias("_pid"),
-                      F.monotonically_increasing_id().alias("_mid")))
+    # the sorted, position-tagged rows are read by three branches: compute them once
+    tagged = materialize(vals.repartitionByRange(*g, "_x").sortWithinPartitions(*g, "_x")
+                         .select(*g, "_x", F.spark_partition_id().alias("_pid"),
+                                 F.monotonically_increasing_id().alias("_mid")))
     per_part = tagged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_c"),
                                               F.min("_mid").alias("_m0"))
     w = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -30,11 +30,11 @@ def attach_targets(mart: DataFrame, meta_municipio: DataFrame, meta_uf: DataFram
                    meta_brasil: DataFrame) -> DataFrame:
     """Add the year's targets at the three levels and the most specific non-NULL one."""
     mm = bounded_broadcast(unique_targets(meta_municipio, ["ano", "id_municipio"])
-                           .withColumnRenamed("meta", "meta_municipio"))
+                           .withColumnRenamed("meta", "meta_municipio"), bound_by=meta_municipio)
     mu = bounded_broadcast(unique_targets(meta_uf, ["ano", "sigla_uf"])
-                           .withColumnRenamed("meta", "meta_uf"))
+                           .withColumnRenamed("meta", "meta_uf"), bound_by=meta_uf)
     mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"])
-                           .withColumnRenamed("meta", "meta_brasil"))
+                           .withColumnRenamed("meta", "meta_brasil"), bound_by=meta_brasil)
     out = (mart.join(mm, ["ano", "id_municipio"], "left")
                .join(mu, ["ano", "sigla_uf"], "left")
                .join(mb, ["ano"], "left"))
@@ -63,9 +63,9 @@ def state_target_vs_result(summary: DataFrame, meta_uf: DataFrame, meta_brasil:
                            rede: int = 0) -> DataFrame:
     """State mean rate against the state target, falling back to the national one."""
     mu = bounded_broadcast(unique_targets(meta_uf, ["ano", "sigla_uf"])
-                           .withColumnRenamed("meta", "meta_uf"))
+                           .withColumnRenamed("meta", "meta_uf"), bound_by=meta_uf)
     mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"])
-                           .withColumnRenamed("meta", "meta_brasil"))
+                           .withColumnRenamed("meta", "meta_brasil"), bound_by=meta_brasil)
     one = (summary.filter(F.col("rede") == rede)
            .select("ano", "sigla_uf", F.col("taxa_alfabetizacao_media").alias("taxa"))
            .join(mu, ["ano", "sigla_uf"], "left").join(mb, ["ano"], "left"))
@@ -78,7 +78,7 @@ def state_target_vs_result(summary: DataFrame, meta_uf: DataFrame, meta_brasil:
 def national_target_vs_result(silver: DataFrame, meta_brasil: DataFrame,
                               rede: int = 0) -> DataFrame:
     """National mean rate over canonical rows of one network against the national target."""
-    mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"]))
+    mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"]), bound_by=meta_brasil)
     yearly = (silver.filter(F.col("rede") == rede).groupBy("ano")
               .agg(F.avg("taxa_alfabetizacao").alias("taxa"), F.count(F.lit(1)).alias("linhas")))
     return with_gap(yearly.join(mb, ["ano"], "left").select("ano", "taxa", "linhas", "meta"))

@@ -37,8 +37,8 @@ def failures_of(checks: list[tuple[str, Column]]) -> Column:
 
 def register_keys(uf: DataFrame, municipio: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct state and municipality codes, each broadcast after a size check."""
-    return (bounded_broadcast(key_set(uf, "sigla_uf", "_uf_key")),
-            bounded_broadcast(key_set(municipio, "id_municipio", "_mun_key")))
+    return (bounded_broadcast(key_set(uf, "sigla_uf", "_uf_key"), bound_by=uf),
+            bounded_broadcast(key_set(municipio, "id_municipio", "_mun_key"), bound_by=municipio))
 
 
 def _with_dimension_hits(df: DataFrame, keys: tuple[DataFrame, DataFrame]) -> DataFrame:

@@ -44,9 +44,15 @@ def silver_build(spark, tables_dir):
     return lakehouse(spark, tables_dir)[1].silver
 
 
+def _silver_once(lh: Lakehouse) -> DataFrame:
+    """The canonical table computed once for jobs that scan it in several branches."""
+    from indicalake.session import materialize
+    return materialize(lh.silver)
+
+
 def quality_gate(spark, tables_dir, floor: float = 0.8):
     t, lh = lakehouse(spark, tables_dir)
-    return quality.blocking_checks(lh.silver, t.uf, t.municipio, floor)
+    return quality.blocking_checks(_silver_once(lh), t.uf, t.municipio, floor)
 
 
 def municipality_indicators(spark, tables_dir):
@@ -153,10 +159,11 @@ def stable_sample(spark, tables_dir, fraction: float = 0.01):
 # --- quality reports ------------------------------------------------------------------
 
 def column_profile(spark, tables_dir):
-    return quality.profile(lakehouse(spark, tables_dir)[1].silver, PROFILED, NUMERIC)
+    return quality.profile(_silver_once(lakehouse(spark, tables_dir)[1]), PROFILED, NUMERIC)
 
 
 def approx_column_profile(spark, tables_dir):
+    """Single aggregation pass with HyperLogLog++ distinct counts."""
     return quality.profile(lakehouse(spark, tables_dir)[1].silver, PROFILED, NUMERIC,
                            approximate=True)
 

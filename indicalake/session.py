@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipeline expects; callers on a cluster size shuffle partitions
 # for their data volume (roughly input bytes / 128 MB).
@@ -47,3 +47,22 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one job's tables."""
     return f"{shared_root(spark)}/indicalake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage so several branches read one computed copy.
+
+    Uses ``checkpoint()`` in the context's checkpoint folder when one is set
+    (``spark.checkpoint.dir``); otherwise writes Parquet under the shared
+    root and reads it back.  Both survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        # persisted first, or writing the checkpoint would compute the plan a second time
+        df = df.persist()
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        return out
+    path = f"{shared_root(spark)}/indicalake/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
