@@ -85,7 +85,7 @@ def national_target_vs_result(silver: DataFrame, meta_brasil: DataFrame,
 
 
 def state_target_attainment(results: DataFrame) -> DataFrame:
-    """Per year and state: municipalities, those with a verdict, those meeting the target."""
+    """Per year and state: municipalities, those with a known outcome, those meeting the target."""
     return (results.groupBy("ano", "sigla_uf")
             .agg(F.count(F.lit(1)).alias("municipios"),
                  F.count("atingiu").alias("com_meta"),

@@ -216,7 +216,7 @@ def silver_table(run: Run) -> DataFrame:
 # --- gold -------------------------------------------------------------------------------
 
 def gate_and_publish(run: Run, silver: DataFrame, floor: float = 0.8) -> tuple[bool, dict]:
-    """Run the gate; publish both marts only when it passes.  Returns the verdict
+    """Run the gate; publish both marts only when it passes.  Returns the outcome
     and the row count each mart holds afterwards (previous publication kept
     on failure, 0 when there was none)."""
     from indicalake.operators.marts import municipality_indicators, state_summary
