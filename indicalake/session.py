@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +32,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables.
+    """The shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); without one, the session's warehouse directory, which is where
-    Spark itself writes managed tables.
+    This is ``spark.checkpoint.dir``, or the checkpoint directory set on the
+    context.  In local mode, where one machine holds everything, a missing
+    setting is filled with a new temporary folder; on a cluster it is an
+    error, because executors could not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="indicalake-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -50,19 +54,11 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage so several branches read one computed copy.
+    """Write ``df`` as Parquet under the shared root and read it back.
 
-    Uses ``checkpoint()`` in the context's checkpoint folder when one is set
-    (``spark.checkpoint.dir``); otherwise writes Parquet under the shared
-    root and reads it back.  Both survive the loss of an executor.
+    This cuts the lineage, lets several branches read one computed copy and
+    survives the loss of an executor.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        # persisted first, or writing the checkpoint would compute the plan a second time
-        df = df.persist()
-        out = df.checkpoint(eager=True)
-        df.unpersist()
-        return out
-    path = f"{shared_root(spark)}/indicalake/materialized-{uuid.uuid4().hex}"
+    path = new_workspace(df.sparkSession, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
