@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicalake.llm import id_files, token_counts
+from indicalake.llm import credential_links, host_reputation, id_files, line_frequency, token_counts, toxicity
 from indicalake.session import new_workspace
 
 
@@ -34,3 +34,48 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context of 1,024."""
     counts = token_counts.count_tokens(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    found = line_frequency.judge_documents(documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "n_words_left")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every page's url by listed rules and its host's reputation.
+
+    The document a page was made from, the last number of its path, tells its
+    quality label; a page of low quality is a bad outcome for its host.
+    """
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    number = F.regexp_extract(host_reputation.url_path(F.col("url")), r"/(\d{1,18})(?:\.html|/)?$", 1)
+    outcomes = (pages.select(host_reputation.url_host(F.col("url")).alias("host"),
+                             number.try_cast("long").alias("doc_id"))
+                .join(labels, "doc_id").select("host", (1 - F.col("quality")).alias("bad")))
+    return host_reputation.judge_urls(pages, outcomes, URL_RULES)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the plain kinds and all spans."""
+    found = credential_links.find_credentials(documents(spark, tables_dir))
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])), ",")
+    plain = F.filter("spans", lambda s: ~s["weak"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["name"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document.  A third of the ids is held out: its labels are never used."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out)
+    scores = toxicity.score_toxicity(documents(spark, tables_dir), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
