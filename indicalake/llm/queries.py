@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicalake.llm import credential_links, host_reputation, id_files, line_frequency, token_counts, toxicity
+from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, token_counts,
+                            toxicity)
 from indicalake.session import new_workspace
 
 
@@ -79,3 +80,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = toxicity.score_toxicity(documents(spark, tables_dir), labels)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles are at least 90 % alike."""
+    return (ngram_join.similar_documents(documents(spark, tables_dir), n=3, percent=90)
+            .select("doc_id", "n_shingles", "component_id"))
