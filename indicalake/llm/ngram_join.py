@@ -129,8 +129,22 @@ def alike(shared: Column, percent: int) -> Column:
 
 
 def within_reach(percent: int) -> Column:
-    """Sets whose sizes alone do not rule out the similarity."""
-    return (100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
+    """Pairs that sizes and ``own`` n-grams do not rule out.
+
+    ``own`` counts a prefix's n-grams that no other prefix has.  The prefix that
+    ends earlier cannot share them with the other set at all.
+    """
+    most = F.when(F.col("a_last") <= F.col("b_last"), F.col("a_size") - F.col("a_own")).otherwise(
+        F.col("b_size") - F.col("b_own"))
+    return ((100 * F.col("a_size") >= percent * F.col("b_size")) & (100 * F.col("b_size") >= percent * F.col("a_size"))
+            & alike(most, percent))
+
+
+def may_be_first(percent: int) -> Column:
+    """Whether a shared n-gram can be the first that two similar sets share: what
+    stands before it in either set is not shared, and that must not be too much."""
+    least = F.ceil(percent * (F.col("a_size") + F.col("b_size")) / (100 + percent) - 1e-9)
+    return (F.col("a_place") <= F.col("a_size") - least) & (F.col("b_place") <= F.col("b_size") - least)
 
 
 def links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int, level, ends: list[int]) -> DataFrame:
@@ -172,22 +186,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min(F.struct("id", "row")).alias("lowest"),
         F.min_by("prefix", "row").alias("prefix")))
 
-    grams = classes.select("node", "size", "copies", F.explode("prefix").alias("gram"))
-    hubs = (grams.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("copies", -F.col("node"), "size")).alias("hub"))
-            .filter("n > 1").select("gram", (-F.col("hub.col2")).alias("a"), F.col("hub.size").alias("a_size")))
-    grams = materialize(grams.join(hubs, "gram"))
-    pairs = (grams.select("a", "a_size", F.col("node").alias("b"), F.col("size").alias("b_size"))
-             .filter("a != b").filter(within_reach(percent)).select("a", "b").distinct())
+    grams = classes.select("node", "copies", F.posexplode("prefix").alias("place", "gram"))
+    hubs = (grams.groupBy("gram").agg(F.count("*").alias("n"), F.max(F.struct("copies", -F.col("node"))).alias("hub"))
+            .filter("n > 1").select("gram", (-F.col("hub.col2")).alias("hub")))
+    grams = materialize(grams.join(hubs, "gram").select("gram", "node", "place", "hub"))
+    facts = materialize(grams.groupBy("node").agg(F.count("*").alias("n_shared")).join(classes, "node").select(
+        "node", "size", F.element_at("prefix", -1).alias("last"), (F.size("prefix") - F.col("n_shared")).alias("own")))
+    about = lambda x: facts.select(*[F.col(c).alias(x if c == "node" else f"{x}_{c}") for c in facts.columns])
+    pairs = (grams.filter("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+             .join(about("a"), "a").join(about("b"), "b").filter(within_reach(percent)).select("a", "b"))
     found = materialize(links(pairs, classes, texts, n, percent, level, ends))
 
-    joined = (grams.select("gram", "node", "size").join(connected_components(found), "node", "left")
+    joined = (grams.select("gram", "node", "place").join(facts, "node").join(connected_components(found), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     apart = (joined.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("gram"))
     joined = materialize(joined.join(apart, "gram", "left_semi"))
-    side = lambda x: joined.select("gram", F.col("node").alias(x), F.col("size").alias(f"{x}_size"), F.col("component").alias(f"{x}_component"))
+    side = lambda x: joined.select("gram", *[F.col(c).alias(x if c == "node" else f"{x}_{c}")
+                                             for c in joined.columns if c != "gram"])
     pairs = (side("a").join(side("b"), "gram").filter("a < b AND a_component != b_component")
-             .filter(within_reach(percent)).select("a", "b").distinct())
+             .filter(within_reach(percent) & may_be_first(percent)).select("a", "b").distinct())
     found = found.union(links(pairs, classes, texts, n, percent, level, ends))
 
     grouped = (classes.join(connected_components(found), "node", "left")
