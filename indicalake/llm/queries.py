@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, token_counts,
-                            toxicity)
+from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, piece_sampling,
+                            token_counts, toxicity)
 from indicalake.session import new_workspace
 
 
@@ -86,3 +86,8 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles are at least 90 % alike."""
     return (ngram_join.similar_documents(documents(spark, tables_dir), n=3, percent=90)
             .select("doc_id", "n_shingles", "component_id"))
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible sampled segmentation of every document, decoded as a check."""
+    return piece_sampling.sample_pieces(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
