@@ -59,6 +59,8 @@ class PieceVocabulary:
         self.longest = max(map(len, self.ids), default=1)
         first = min(self.ids.values(), default=0)
         self.log_prob = -sharpness * np.log(np.maximum(np.arange(len(self.bytes_of)) - first, 0) + 10)
+        self.ascii_ids = np.array(self.byte_ids[:128])
+        self.log_prob[self.byte_ids] = BYTE_LOG_PROB
         # all beginnings of pieces by hash, with the piece's id where it is complete
         starts = sorted({text[:k] for text in self.ids for k in range(1, len(text) + 1)})
         ends = np.cumsum([len(x) for x in starts])
@@ -97,7 +99,7 @@ class Lattices:
 
     def edges(self, text: np.ndarray, word_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``start, end, piece`` of every piece in the words; characters that no piece
-        covers are spelled in bytes, marked by the negative code point."""
+        covers are spelled in bytes, marked by the negative code point unless one byte does."""
         v, prefix = self.vocabulary, prefix_sums(text)
         at, size, found = np.arange(len(text)), 1, []
         while len(at):
@@ -107,7 +109,8 @@ class Lattices:
             piece = np.where(known, v.start_ids[place], -1)
             if size == 1:
                 bare = at[piece < 0]
-                found.append((bare, bare + 1, -text[bare].astype(np.int64) - 1))
+                codes = text[bare].astype(np.int64)
+                found.append((bare, bare + 1, np.where(codes < 128, v.ascii_ids[codes & 127], -codes - 1)))
             found.append((at[piece >= 0], at[piece >= 0] + size, piece[piece >= 0]))
             at = at[known & (at + size < word_end[at])]
             size += 1
