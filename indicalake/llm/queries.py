@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, piece_sampling,
-                            token_counts, toxicity)
+                            repeated_spans, token_counts, toxicity)
 from indicalake.session import new_workspace
 
 
@@ -91,3 +91,11 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible sampled segmentation of every document, decoded as a check."""
     return piece_sampling.sample_pieces(documents(spark, tables_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that occur elsewhere too."""
+    found = repeated_spans.remove_repeated(documents(spark, tables_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
