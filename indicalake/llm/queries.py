@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, piece_sampling,
-                            repeated_spans, token_counts, toxicity)
+                            repeated_spans, semantic_leaks, token_counts, toxicity)
 from indicalake.session import new_workspace
 
 
@@ -99,3 +99,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents repeat, word for word or reworded."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return semantic_leaks.find_leaks(documents(spark, tables_dir), benchmark).drop("row")
