@@ -85,7 +85,7 @@ class Lattices:
     beginning.
     """
 
-    LIMIT = 6_000_000  # edges held before all are forgotten
+    LIMIT = 3_000_000  # edges held before all are forgotten
 
     def __init__(self, vocabulary: PieceVocabulary):
         self.vocabulary = vocabulary
@@ -208,8 +208,8 @@ def sample_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = load_lattices(model_path, sharpness)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 100):
+                part = batch.slice(at, 100)
                 texts = [t or "" for t in part.column(2).to_pylist()]
                 found = lattices.sample(texts, part.column(1).to_numpy(zero_copy_only=False).view(np.uint64))
                 lossless = [lattices.vocabulary.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
