@@ -1,27 +1,10 @@
-"""Dimension handling: size-checked broadcast and membership lookups."""
+"""Dimension handling: membership lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bounds for broadcasting dimension tables.  States and municipalities
-# are fixed national registers (27 and ~5,570 rows); targets grow by year only.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                      bound_by: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows``.
-
-    ``bound_by`` is a frame at least as large as ``df`` (for instance the
-    table ``df`` de-duplicates), counted instead so the check is a plain scan.
-    Above the bound the frame is returned unmarked and Spark plans a shuffle
-    join (or converts it at run time when AQE sees a small side).
-    """
-    n = (df if bound_by is None else bound_by).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def key_set(df: DataFrame, key: str, alias: str) -> DataFrame:
     """Distinct non-NULL keys of a dimension, with a marker column ``alias``."""

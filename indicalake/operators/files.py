@@ -6,10 +6,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.functions.text import NUMBER, space_trim
+from indicalake.functions.text import NUMBER, space_trim, strict_number
 from indicalake.operators.validation import RAW_FIELDS
 
 FORM = {
@@ -66,11 +66,17 @@ def file_fingerprints(avaliacao: DataFrame, arquivos: DataFrame) -> DataFrame:
                     F.when(F.col("_first.c") != F.col("arquivo"), F.col("_first.c")).alias("copia_de")))
 
 
+def malformed(c: str) -> Column:
+    """Text of the wrong form for its field, or a number beyond the finite range."""
+    wrong = ~space_trim(c).rlike(FORM[c])
+    return wrong | strict_number(c).isNull() if FORM[c] == NUMBER else wrong
+
+
 def schema_drift(avaliacao: DataFrame) -> DataFrame:
     """Per file and field: non-NULL values, values of the wrong form, empty columns."""
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("coluna"), F.col(c).isNotNull().alias("v"),
-                 (F.col(c).isNotNull() & ~space_trim(c).rlike(FORM[c])).alias("bad"))
+                 (F.col(c).isNotNull() & malformed(c)).alias("bad"))
         for c in RAW_FIELDS]))
     out = (avaliacao.select("arquivo", cells.alias("c"))
            .groupBy("arquivo", F.col("c.coluna").alias("coluna"))

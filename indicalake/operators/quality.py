@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicalake.functions.text import TWO_CAPITALS
-from indicalake.operators.dims import bounded_broadcast, key_set
+from indicalake.operators.dims import key_set
 
 SEVEN_DIGITS = r"\A[0-9]{7}\z"
 REPORT_COLUMNS = ["check_name", "violations", "passed"]
@@ -51,8 +51,8 @@ def coverage(silver: DataFrame, municipio: DataFrame, floor: float = 0.8,
 def blocking_checks(silver: DataFrame, uf: DataFrame, municipio: DataFrame,
                     floor: float = 0.8) -> DataFrame:
     """The ten blocking checks as (check_name, violations, passed) rows."""
-    states = bounded_broadcast(key_set(uf, "sigla_uf", "_uf"), bound_by=uf)
-    cities = bounded_broadcast(key_set(municipio, "id_municipio", "_mun"), bound_by=municipio)
+    states = key_set(uf, "sigla_uf", "_uf")
+    cities = key_set(municipio, "id_municipio", "_mun")
     s = (silver.join(states, silver["sigla_uf"] == states["_uf"], "left")
                .join(cities, silver["id_municipio"] == cities["_mun"], "left"))
     def nn(c: str) -> Column:
@@ -217,7 +217,7 @@ def stable_sample(df: DataFrame, fraction: float = 0.01, key: str = "record_id")
 def state_coverage(silver: DataFrame, municipio: DataFrame, uf: DataFrame) -> DataFrame:
     """Per year and state, the share of the state's registered municipalities
     with any canonical row (placed by the register's state, not the row's)."""
-    home = bounded_broadcast(municipio.select("id_municipio", F.col("sigla_uf").alias("_home")))
+    home = municipio.select("id_municipio", F.col("sigla_uf").alias("_home"))
     covered = (silver.select("ano", "id_municipio").distinct()
                .join(home, "id_municipio")
                .groupBy("ano", F.col("_home").alias("sigla_uf"))
@@ -331,7 +331,7 @@ def serving_key_conflicts(mart: DataFrame, municipio: DataFrame) -> DataFrame:
     key = ["ano", "id_municipio", "rede"]
     clashing = (mart.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).select(*key))
-    home = bounded_broadcast(municipio.select("id_municipio",
+    home = (municipio.select("id_municipio",
                                               F.col("sigla_uf").alias("estado_cadastro")))
     return (mart.join(clashing, key, "left_semi").join(home, "id_municipio", "left")
             .select(*key, "sigla_uf", "quantidade_registros", "estado_cadastro"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.operators.dims import bounded_broadcast
 
 LEVELS = ("municipio", "uf", "brasil")
 
@@ -18,10 +17,10 @@ def unique_targets(meta: DataFrame, key: list[str]) -> DataFrame:
 def enrich(mart: DataFrame, municipio: DataFrame, uf: DataFrame) -> DataFrame:
     """Attach municipality attributes by code and state attributes by the row's
     own state.  Left joins on unique keys, so no row is dropped or multiplied."""
-    cities = bounded_broadcast(municipio.select(
+    cities = (municipio.select(
         "id_municipio", F.col("nome").alias("nome_municipio"), "populacao",
         "renda_per_capita", "idhm"))
-    states = bounded_broadcast(uf.select(
+    states = (uf.select(
         "sigla_uf", F.col("nome").alias("nome_uf"), "codigo_uf", "regiao"))
     return mart.join(cities, "id_municipio", "left").join(states, "sigla_uf", "left")
 
@@ -29,12 +28,12 @@ def enrich(mart: DataFrame, municipio: DataFrame, uf: DataFrame) -> DataFrame:
 def attach_targets(mart: DataFrame, meta_municipio: DataFrame, meta_uf: DataFrame,
                    meta_brasil: DataFrame) -> DataFrame:
     """Add the year's targets at the three levels and the most specific non-NULL one."""
-    mm = bounded_broadcast(unique_targets(meta_municipio, ["ano", "id_municipio"])
-                           .withColumnRenamed("meta", "meta_municipio"), bound_by=meta_municipio)
-    mu = bounded_broadcast(unique_targets(meta_uf, ["ano", "sigla_uf"])
-                           .withColumnRenamed("meta", "meta_uf"), bound_by=meta_uf)
-    mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"])
-                           .withColumnRenamed("meta", "meta_brasil"), bound_by=meta_brasil)
+    mm = (unique_targets(meta_municipio, ["ano", "id_municipio"])
+                           .withColumnRenamed("meta", "meta_municipio"))
+    mu = (unique_targets(meta_uf, ["ano", "sigla_uf"])
+                           .withColumnRenamed("meta", "meta_uf"))
+    mb = (unique_targets(meta_brasil, ["ano"])
+                           .withColumnRenamed("meta", "meta_brasil"))
     out = (mart.join(mm, ["ano", "id_municipio"], "left")
                .join(mu, ["ano", "sigla_uf"], "left")
                .join(mb, ["ano"], "left"))
@@ -62,10 +61,10 @@ def target_vs_result(with_targets: DataFrame, rede: int = 0) -> DataFrame:
 def state_target_vs_result(summary: DataFrame, meta_uf: DataFrame, meta_brasil: DataFrame,
                            rede: int = 0) -> DataFrame:
     """State mean rate against the state target, falling back to the national one."""
-    mu = bounded_broadcast(unique_targets(meta_uf, ["ano", "sigla_uf"])
-                           .withColumnRenamed("meta", "meta_uf"), bound_by=meta_uf)
-    mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"])
-                           .withColumnRenamed("meta", "meta_brasil"), bound_by=meta_brasil)
+    mu = (unique_targets(meta_uf, ["ano", "sigla_uf"])
+                           .withColumnRenamed("meta", "meta_uf"))
+    mb = (unique_targets(meta_brasil, ["ano"])
+                           .withColumnRenamed("meta", "meta_brasil"))
     one = (summary.filter(F.col("rede") == rede)
            .select("ano", "sigla_uf", F.col("taxa_alfabetizacao_media").alias("taxa"))
            .join(mu, ["ano", "sigla_uf"], "left").join(mb, ["ano"], "left"))
@@ -78,7 +77,7 @@ def state_target_vs_result(summary: DataFrame, meta_uf: DataFrame, meta_brasil:
 def national_target_vs_result(silver: DataFrame, meta_brasil: DataFrame,
                               rede: int = 0) -> DataFrame:
     """National mean rate over canonical rows of one network against the national target."""
-    mb = bounded_broadcast(unique_targets(meta_brasil, ["ano"]), bound_by=meta_brasil)
+    mb = unique_targets(meta_brasil, ["ano"])
     yearly = (silver.filter(F.col("rede") == rede).groupBy("ano")
               .agg(F.avg("taxa_alfabetizacao").alias("taxa"), F.count(F.lit(1)).alias("linhas")))
     return with_gap(yearly.join(mb, ["ano"], "left").select("ano", "taxa", "linhas", "meta"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indicalake.functions.text import (
     is_finite, normalize_state, pad_code, parse_int_text, space_trim, strict_number,
 )
-from indicalake.operators.dims import bounded_broadcast, key_set
+from indicalake.operators.dims import key_set
 from indicalake.rules import DEFAULT_RULES, ContractRules
 from indicalake.sources.schemas import EVENT_FIELDS
 
@@ -37,8 +37,8 @@ def failures_of(checks: list[tuple[str, Column]]) -> Column:
 
 def register_keys(uf: DataFrame, municipio: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct state and municipality codes, each broadcast after a size check."""
-    return (bounded_broadcast(key_set(uf, "sigla_uf", "_uf_key"), bound_by=uf),
-            bounded_broadcast(key_set(municipio, "id_municipio", "_mun_key"), bound_by=municipio))
+    return (key_set(uf, "sigla_uf", "_uf_key"),
+            key_set(municipio, "id_municipio", "_mun_key"))
 
 
 def _with_dimension_hits(df: DataFrame, keys: tuple[DataFrame, DataFrame]) -> DataFrame:
@@ -129,7 +129,10 @@ def is_json_number(t: Column) -> Column:
 def parse_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``_v`` (the payload as VARIANT, NULL unless a JSON object) and ``_t_<key>`` types."""
     is_obj = F.col(payload).rlike(JSON_OBJECT_START)
-    parsed = df.withColumn("_v", F.when(is_obj, F.try_parse_json(F.col(payload))))
+    # the parser ignores what follows a value, but not inside an array
+    listed = df.withColumn("_list", F.when(is_obj, F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))))
+    parsed = listed.withColumn("_v", F.expr(
+        "CASE WHEN variant_get(_list, '$[1]', 'variant') IS NULL THEN variant_get(_list, '$[0]', 'variant') END")).drop("_list")
     return parsed.select("*", *[json_field_type(k).alias(f"_t_{k}") for k, _ in EVENT_FIELDS])
 
 

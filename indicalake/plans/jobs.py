@@ -20,7 +20,7 @@ from indicalake.rules import LITERACY_CUTS
 from indicalake.sources.schemas import SILVER_COLUMNS
 from indicalake.sources.tables import RawTables
 
-CUTOFF = "2026-01-01 00:00:00"
+CUTOFF = "2026-01-01 00:00:00Z"
 PROFILED = [c for c in SILVER_COLUMNS if c != "processed_at"]
 NUMERIC = ["ano", "rede", "media_portugues", "taxa_alfabetizacao"]
 
@@ -209,7 +209,7 @@ def count_reconciliation(spark, tables_dir):
     return quality.count_reconciliation(lh.batch_validation, lh.event_validation, lh.silver)
 
 
-def freshness_check(spark, tables_dir, as_of: str = "2026-07-01 00:00:00",
+def freshness_check(spark, tables_dir, as_of: str = "2026-07-01 00:00:00Z",
                     max_age_hours: float = 24.0):
     _, lh = lakehouse(spark, tables_dir)
     return quality.freshness(lh.batch_validated, lh.event_validation, as_of, max_age_hours)
@@ -487,7 +487,7 @@ def ml_experiment_log(spark, tables_dir, experiment_run_id: str = "experiment"):
     overwrite_partitions(log, f"{root}/experiments", ["experiment_run_id"])
     overwrite_table(ml.coefficients(model, spark, n_train),
                     f"{root}/artefacts/{experiment_run_id}/coefficients")
-    return (spark.read.parquet(f"{root}/experiments")
+    return (spark.read.schema(log.schema).parquet(f"{root}/experiments")
             .filter(F.col("experiment_run_id") == experiment_run_id)
             .select("experiment_run_id", "modelo", "parametros", "features", "versao_dados",
                     "linhas_treino", "linhas_teste", "rmse", "mae", "r2"))
@@ -501,8 +501,7 @@ def quarantine_replay(spark, tables_dir, run_id: str = "replay"):
     from indicalake.session import new_workspace
     run = Run(spark, RawTables(spark, tables_dir), new_workspace(spark, "quarantine_replay"), run_id)
     lh = Lakehouse.from_tables(run.tables)
-    for _ in range(2):
-        replay_percent_rates(run, lh.events_validated)
+    replay_percent_rates(run, lh.events_validated)
     return (spark.read.parquet(run.path("replays"))
             .filter(F.col("replay_run_id") == run_id)
             .select("event_id_original", "seq", "event_time", "ano", "sigla_uf", "id_municipio",

@@ -70,7 +70,7 @@ class Run:
                     partition_by=["run_id", "task_name"])
 
     def audit_rows(self) -> DataFrame:
-        return read_table(self.spark, self.audit_path).filter(F.col("run_id") == self.run_id)
+        return read_table(self.spark, self.audit_path, AUDIT_SCHEMA).filter(F.col("run_id") == self.run_id)
 
 
 def now() -> dt.datetime:
@@ -220,13 +220,14 @@ def gate_and_publish(run: Run, silver: DataFrame, floor: float = 0.8) -> tuple[b
     and the row count each mart holds afterwards (previous publication kept
     on failure, 0 when there was none)."""
     from indicalake.operators.marts import municipality_indicators, state_summary
-    t = run.tables
+    t, started = run.tables, now()
     report = quality.blocking_checks(silver, t.uf, t.municipio, floor)
-    passed = True
+    error = None
     try:
         quality.enforce_gate(report)
-    except quality.QualityGateError:
-        passed = False
+    except quality.QualityGateError as exc:
+        error = str(exc)
+    passed = error is None
     pub = Publisher(run.spark, run.path("gold"))
     counts = {}
     if passed:
@@ -236,6 +237,8 @@ def gate_and_publish(run: Run, silver: DataFrame, floor: float = 0.8) -> tuple[b
     for name in ("indicador_municipio", "resumo_uf"):
         df = pub.read(name)
         counts[name] = 0 if df is None else df.count()
+    run.audit("gold", "SUCCESS" if passed else "FAILED", started, error=error,
+              rows_written=sum(counts.values()) if passed else 0)
     return passed, counts
 
 
@@ -247,25 +250,16 @@ def published(run: Run, mart: str) -> DataFrame | None:
 
 def census(run: Run, tables: dict[str, str | None]) -> DataFrame:
     """One audit row per table: its row count, or NOT_AVAILABLE with the error."""
-    parts, failed = [], []
+    counts = []
     for name, path in tables.items():
         try:
             df = run.tables.read(name) if path is None else run.spark.read.parquet(path)
-            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                         .select(F.lit(name).alias("table_name"), "row_count"))
-        except Exception as exc:
-            failed.append((name, str(exc)[:1000]))
-    out = None
-    for p in parts:
-        out = p if out is None else out.unionByName(p)
-    ok = out.select("table_name", "row_count", F.lit("SUCCESS").alias("status"),
-                    F.lit(None).cast("string").alias("error_message")) if out is not None else None
-    if failed:
-        bad = run.spark.createDataFrame(
-            [(n, 0, "NOT_AVAILABLE", e) for n, e in failed],
-            "table_name string, row_count long, status string, error_message string")
-        ok = bad if ok is None else ok.unionByName(bad)
-    rows = ok.select(F.lit(run.run_id).alias("run_id"), F.lit("monitoring").alias("task_name"), "*")
+            counts.append((name, df.count(), "SUCCESS", None))
+        except Exception as exc:  # a table that cannot be read is a finding, not a failure
+            counts.append((name, 0, "NOT_AVAILABLE", str(exc)[:1000]))
+    counted = run.spark.createDataFrame(
+        counts, "table_name string, row_count long, status string, error_message string")
+    rows = counted.select(F.lit(run.run_id).alias("run_id"), F.lit("monitoring").alias("task_name"), "*")
     append_rows(rows, run.path("observability", "table_census"), CENSUS_SCHEMA,
                 partition_by=["run_id", "task_name"])
     return (read_table(run.spark, run.path("observability", "table_census"), CENSUS_SCHEMA)

@@ -11,15 +11,13 @@ from indicalake.sources.schemas import RAW_SCHEMAS
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least the cluster's default parallelism.
+    """Deal a scan over ``spark.indicalake.scanPartitions`` tasks if the session sets it.
 
-    A small input stored as one file with one row group scans as a single
-    task, which would leave every core but one idle during row-wise
-    parsing.  Only then is it spread round-robin; a large input already has
-    many splits and passes through without a shuffle.
+    Only for inputs that are stored as one file with one row group, which
+    Parquet cannot split.  Files of a normal size need no such shuffle.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    tasks = df.sparkSession.conf.get("spark.indicalake.scanPartitions", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 class RawTables:
