@@ -78,7 +78,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                  frequent: int = 200_000, frequent_length: int = 256) -> DataFrame:
     """``id_col, n_bytes, n_tokens`` per row of ``docs``.
 
-    The ``frequent`` most used pre-tokens, none over ``frequent_length``
+    The most used pre-tokens, up to ``frequent`` and none over ``frequent_length``
     characters, are sent to every worker: a table of bounded size that covers
     most of any text.  All others are joined by pre-token, so the vocabulary may
     grow without limit.
@@ -88,8 +88,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     vocabulary = materialize(tokenized_vocabulary(texts.select("text"), tokenizer_path))
-    top = (vocabulary.filter(F.length("pre_token") <= frequent_length)
-           .orderBy(F.desc("uses"), "pre_token").limit(frequent).select("pre_token", "n_tokens").toPandas())
+    short = vocabulary.filter(F.length("pre_token") <= frequent_length).withColumn("band", F.floor(8 * F.log2("uses")))
+    lowest, room = None, frequent
+    for band in sorted(short.groupBy("band").count().collect(), reverse=True):  # at most 8 bands for each doubling
+        room -= band["count"]
+        if room < 0:
+            break
+        lowest = band["band"]
+    top = short.filter(F.col("band") >= F.lit(lowest).cast("long")).select("pre_token", "n_tokens").toPandas()
     known = docs.sparkSession.sparkContext.broadcast(dict(zip(top["pre_token"], top["n_tokens"].tolist())))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
