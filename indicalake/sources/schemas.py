@@ -58,3 +58,7 @@ CENSUS_SCHEMA = struct(
     ("run_id", S), ("task_name", S), ("table_name", S), ("row_count", L), ("status", S),
     ("error_message", S),
 )
+
+LOAD_STATUS_SCHEMA = struct(
+    ("run_id", S), ("tipo", S), ("fonte", S), ("status", S), ("linhas", L), ("corrompidas", L), ("erro", S),
+)
