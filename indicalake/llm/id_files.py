@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -166,12 +168,21 @@ class WordEncoder:
         missing = list({w for words in split for w in words if w not in self.known})
         for at in range(0, len(missing), 10_000):
             part = missing[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.id_type).tobytes()) for w, e in zip(part, encoded))
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+            width = np.dtype(self.id_type).itemsize
+            ids = np.fromiter(chain.from_iterable(encoded), self.id_type).tobytes()
+            ends = [0, *accumulate(len(x) * width for x in encoded)]
+            self.known.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str, id_type: str) -> WordEncoder:
+    """The encoder of a worker process, which remembers words from one task to the next."""
+    return WordEncoder(load_tokenizer(tokenizer_path), id_type)
+
+
 def write_id_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                    text_col: str = "text", partitions: int | None = None) -> DataFrame:
     """Tokenize ``docs`` into shard files under ``folder``, in ascending key order.
@@ -191,7 +202,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         id_type = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        encoder, end = WordEncoder(tokenizer, id_type), np.array([end_id], id_type).tobytes()
+        encoder, end = word_encoder(tokenizer_path, id_type), np.array([end_id], id_type).tobytes()
         writer = None
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
