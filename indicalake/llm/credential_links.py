@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from indicalake.session import number_rows
+
 
 @dataclass(frozen=True)
 class Part:
@@ -67,11 +69,17 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``row, id_col, spans`` for every row of ``docs``.
 
     ``spans`` holds ``start, kind, end, name, weak`` by start and then kind, in code
-    points with the end exclusive.  ``row`` numbers the rows as read.  Null and
+    points with the end exclusive.  ``row`` tells the rows apart.  Null and
     empty texts have no spans; repeated rows and ids are reported one by one.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return credentials_in(texts, reach).withColumnRenamed("id", id_col)
+
+
+def credentials_in(texts: DataFrame, reach: int) -> DataFrame:
+    """``find_credentials`` for ``row, id, text``, read once."""
+    text = F.coalesce("text", F.lit(""))
+    found = texts.select("row", "id",
                         F.concat(*[locate(text, i, p) for i, p in enumerate(PARTS)]).alias("found"))
     parts = found.select("row", "id", F.posexplode_outer("found").alias("place", "part")).select("row", "id", "place", "part.*")
 
@@ -96,19 +104,17 @@ def find_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     names, weak = F.array(*[F.lit(p.kind) for p in PARTS]), F.array(*[F.lit(p.weak) for p in PARTS])
     span = F.when(F.col("valid") & reported, F.struct(
         "start", "kind", "end", names[F.col("kind")].alias("name"), weak[F.col("kind")].alias("weak")))
-    return (spans.groupBy("row", F.col("id").alias(id_col))
+    return (spans.groupBy("row", "id")
             .agg(F.array_sort(F.collect_list(span)).alias("spans")))
 
 
 def redact_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "<secret>",
                        reach: int = 300) -> DataFrame:
-    """``docs`` with every reported span replaced by ``mask``; overlapping spans share one.
-
-    ``docs`` is read twice and must give its rows in the same order both times,
-    as a stored table does.
-    """
+    """``docs`` with every reported span replaced by ``mask``; overlapping spans share one."""
+    rows = number_rows(docs)
     reset = Window.partitionBy("row").orderBy("span.start", "span.end")
-    spans = (find_credentials(docs, id_col, text_col, reach).select("row", F.explode("spans").alias("span"))
+    texts = rows.select("row", F.col(f"doc.`{id_col}`").alias("id"), F.col(f"doc.`{text_col}`").alias("text"))
+    spans = (credentials_in(texts, reach).select("row", F.explode("spans").alias("span"))
              .withColumn("before", F.coalesce(F.max("span.end").over(
                  reset.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     # the text kept in front of each span, if any
@@ -116,11 +122,10 @@ def redact_credentials(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.array_sort(F.collect_list(F.when(F.col("span.start") >= F.col("before"), F.struct(
             F.col("before").alias("from"), (F.col("span.start") - F.col("before")).alias("size"))))).alias("gaps"),
         F.max("span.end").alias("last")))
-    text = F.col(f"_doc.`{text_col}`")
+    text = F.col(f"doc.`{text_col}`")
     pieces = F.transform("gaps", lambda g: F.substring(text, (g["from"] + 1).cast("int"), g["size"].cast("int")))
     masked = F.concat(F.array_join(pieces, mask), F.lit(mask), F.substring(text, (F.col("last") + 1).cast("int"),
                                                                           F.length(text)))
-    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("row"))
     cleaned = F.when(F.col("gaps").isNull(), text).otherwise(masked)
     return (rows.join(gaps, "row", "left")
-            .select(*[cleaned.alias(c) if c == text_col else F.col(f"_doc.`{c}`") for c in docs.columns]))
+            .select(*[cleaned.alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]))

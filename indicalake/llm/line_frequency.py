@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from indicalake.llm.text_scan import (LOWER, Block, blocks, lists, mix, per_document,
                                       prefix_sums, span_hash)
-from indicalake.session import materialize
+from indicalake.session import materialize, number_rows
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -119,18 +119,23 @@ def base_failed(min_words: int = 50, max_repeated: int = 50) -> Column:
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    max_docs: int = 50, min_different: float = 0.5, min_left: float = 0.25) -> DataFrame:
+                    **limits) -> DataFrame:
     """One row per document: ``row, id_col``, the statistics, ``removed`` (numbers of
     boilerplate lines, from 0), ``n_words_left``, ``base_failed``, ``kept``.
 
-    ``row`` numbers the rows of ``docs`` as read.  A null or empty text has no
+    ``row`` tells the rows of ``docs`` apart.  A null or empty text has no
     words and fails the base rules.  Null hosts form one host.  Repeated rows and
     ids each get a verdict.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
-                       F.col(text_col).alias("text"))
-    stats = materialize(text_statistics(rows, ["row", "id", "host"]))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                        F.col(host_col).alias("host"), F.col(text_col).alias("text"))
+    return judge_texts(texts, **limits).withColumnRenamed("id", id_col)
+
+
+def judge_texts(texts: DataFrame, max_docs: int = 50, min_different: float = 0.5, min_left: float = 0.25) -> DataFrame:
+    """``judge_documents`` for ``row, id, host, text``, read once."""
+    texts = texts.withColumn("host", F.coalesce(F.col("host").cast("string"), F.lit("")))
+    stats = materialize(text_statistics(texts, ["row", "id", "host"]))
     lines = stats.select("row", "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l"))
     removed = (lines.select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("n"),
                             F.col("l.line_numbers").alias("number"))
@@ -140,18 +145,16 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (stats.drop("lines", "line_words", "line_numbers", "signature", "host").join(removed, "row", "left")
             .withColumn("n_words_left", left).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("n_words_left") >= min_left * F.col("n_words")))
-            .drop("n_removed").withColumnRenamed("id", id_col))
+            .drop("n_removed"))
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     **limits) -> DataFrame:
-    """The documents worth keeping, in their own columns, without boilerplate lines.
-
-    ``docs`` is read twice and must give its rows in the same order both times,
-    as a stored table does.
-    """
-    verdicts = judge_documents(docs, id_col, text_col, host_col, **limits).filter("kept").select("row", "removed")
-    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("row"))
+    """The documents worth keeping, in their own columns, without boilerplate lines."""
+    rows = number_rows(docs)
+    texts = rows.select("row", *[F.col(f"doc.`{c}`").alias(x) for x, c in
+                                 (("id", id_col), ("host", host_col), ("text", text_col))])
+    verdicts = judge_texts(texts, **limits).filter("kept").select("row", "removed")
 
     @F.pandas_udf("string")
     def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
@@ -159,7 +162,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pd.Series(["\n".join(x for i, x in enumerate(t.split("\n")) if i not in g)
                           for t, g in zip(texts, gone)], dtype=object)
 
-    text = F.col(f"_doc.`{text_col}`")
+    text = F.col(f"doc.`{text_col}`")
     cleaned = F.when(F.col("removed").isNull(), text).otherwise(without_lines(text, "removed"))
     return (rows.join(verdicts, "row")
-            .select(*[cleaned.alias(c) if c == text_col else F.col(f"_doc.`{c}`") for c in docs.columns]))
+            .select(*[cleaned.alias(c) if c == text_col else F.col(f"doc.`{c}`") for c in docs.columns]))

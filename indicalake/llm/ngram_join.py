@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from indicalake.llm.components import connected_components
 from indicalake.llm.text_scan import Block, blocks, lists, mix, prefix_sums
-from indicalake.session import materialize
+from indicalake.session import materialize, number_rows
 
 TABLE_BITS = 22
 SLICES = 16
@@ -174,12 +174,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shingle.  ``component_id`` is the smallest id reachable over links and ``first``
     marks one row of each group, one with that id.  Null and empty texts have no
     shingles and are linked with nothing.  Repeated rows are copies of each other.
-    ``row`` numbers the rows as read; ``docs`` is read several times and must give
-    its rows in the same order, as a stored table does.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = number_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).select("row", "doc.*")
+    return similar_texts(texts, n, percent, n_fragments).withColumnRenamed("id", id_col)
+
+
+def similar_texts(texts: DataFrame, n: int = 5, percent: int = 80, n_fragments: int = 8) -> DataFrame:
+    """``similar_documents`` for a stored table ``row, id, text``."""
     table = count_table(texts.select("text"), n)
-    level, ends = docs.sparkSession.sparkContext.broadcast(levels(table)), fragment_ends(table, n_fragments)
+    level, ends = texts.sparkSession.sparkContext.broadcast(levels(table)), fragment_ends(table, n_fragments)
     sets = materialize(prefixes(texts, n, percent, level).withColumn("alone", F.when(F.col("size") == 0, F.col("row")).otherwise(-1)))
     key = ["size", "digest", "check", "alone"]
     classes = materialize(sets.groupBy(*key).agg(
@@ -212,12 +215,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .withColumn("component", F.coalesce("component", "node")))
     lowest = grouped.groupBy("component").agg(F.min("lowest").alias("first"))
     return (sets.join(grouped.join(lowest, "component").select(*key, "first"), key)
-            .select("row", F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
+            .select("row", "id", F.col("size").alias("n_shingles"),
                     F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("first")))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
-    first = similar_documents(docs, id_col, text_col, **options).filter("first").select("row")
-    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("row"))
-    return rows.join(first, "row", "left_semi").select("_doc.*")
+    rows = number_rows(docs)
+    texts = rows.select("row", F.col(f"doc.`{id_col}`").alias("id"), F.col(f"doc.`{text_col}`").alias("text"))
+    first = similar_texts(texts, **options).filter("first").select("row")
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicalake.llm.text_scan import BASE, Block, blocks, powers, prefix_sums, span_hash
-from indicalake.session import materialize
+from indicalake.session import materialize, number_rows
 
 # Runs of one hash that are sorted together; more are dealt over several sorts.
 RUNS_PER_SORT = 400
@@ -190,11 +190,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``spans`` are the maximal runs of UTF-8 bytes covered by a string of ``length`` bytes
     that also starts elsewhere, in the same text or another; ``kept`` holds the other
     bytes.  All copies go, the first included.  Null texts count as empty, and texts
-    shorter than ``length`` stay whole.  ``row`` numbers the rows as read; ``docs`` is
-    read several times and must give its rows in the same order, as a stored
-    table does.
+    shorter than ``length`` stay whole.  ``row`` tells the rows apart.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    texts = number_rows(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))).select("row", "doc.*")
     spans = (repeated_spans(texts.select("row", "text"), length, gram)
              .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the pipeline expects; callers on a cluster size shuffle partitions
 # for their data volume (roughly input bytes / 128 MB).
@@ -62,3 +63,12 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_workspace(df.sparkSession, "materialized")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """``row, doc``: the rows of ``df``, each stored together with its number.
+
+    Spark splits files by the cores at hand, so numbers made anew at a later read
+    could name other rows.
+    """
+    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
