@@ -9,6 +9,7 @@ and scores all texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,10 +40,12 @@ def sampled(docs: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return docs.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share)
 
 
-def telling_words(labelled: DataFrame, most: int = 90, least_texts: int = 8, least_ratio: float = 6.0) -> list[str]:
+def telling_words(labelled: DataFrame, most: int = 90, least_ratio: float = 6.0, sure_ratio: float = 3.0) -> list[str]:
     """Words far more frequent among toxic texts than others, strongest first.
 
-    ``labelled`` has ``text`` and ``toxic``.  Copies of a text count once.
+    ``labelled`` has ``text`` and ``toxic``.  Copies of a text count once.  A word must be
+    ``least_ratio`` times as frequent, and ``sure_ratio`` times at the lower end of the
+    95 % confidence interval, which tells rare words from chance.
     """
     texts = labelled.dropDuplicates(["text"])
     totals = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -52,7 +55,8 @@ def telling_words(labelled: DataFrame, most: int = 90, least_texts: int = 8, lea
     counts = (words.filter("word != ''").groupBy("word")
               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")))
     ratio = ((F.col("toxic") + 0.5) / totals[1]) / ((F.col("other") + 0.5) / totals[0])
-    found = (counts.filter((F.col("toxic") >= least_texts) & (ratio >= least_ratio))
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) - 1 / (totals[1] + 1) + 1 / (F.col("other") + 0.5) - 1 / (totals[0] + 1))
+    found = (counts.filter((ratio >= least_ratio) & (F.log(ratio) - 1.96 * error >= math.log(sure_ratio)))
              .orderBy(F.desc(F.log(ratio) * F.sqrt("toxic")), "word").limit(most))
     return [r.word for r in found.collect()]
 
