@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, piece_sampling,
-                            repeated_spans, semantic_leaks, token_counts, toxicity)
+from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, periodic_runs,
+                            piece_sampling, repeated_spans, semantic_leaks, token_counts, toxicity)
 from indicalake.session import new_workspace
 
 
@@ -105,3 +105,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents repeat, word for word or reworded."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return semantic_leaks.find_leaks(documents(spark, tables_dir), benchmark).drop("row")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself periodically, its strongest run, and
+    checksums of all runs and of the text with every run cut to one period."""
+    found = periodic_runs.find_runs(docs)
+    stronger = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(stronger(b, a), b).otherwise(a))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", "n_words", "runs", "collapsed", best.alias("best"))
+    return found.select(
+        "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -118,6 +118,20 @@ def blocks(texts: pa.Array, max_bytes: int = 1 << 20, separators: np.ndarray = S
         first = end
 
 
+def word_codes(block: Block, lower: bool = False) -> np.ndarray:
+    """A number for every word of the block, equal for equal words only."""
+    return words_of(block, lower).indices.to_numpy().astype(np.int64)
+
+
+def words_of(block: Block, lower: bool = False) -> pa.DictionaryArray:
+    """The words as an encoded Arrow array; with ``lower``, A-Z count as a-z."""
+    inside = ~block.separators[block.data]
+    data = (LOWER[block.data] if lower else block.data)[inside]
+    offsets = np.concatenate([[0], np.cumsum(block.ends - block.starts)])
+    return pa.LargeStringArray.from_buffers(len(block.starts), pa.py_buffer(offsets), pa.py_buffer(data)
+                                            ).dictionary_encode()
+
+
 def per_document(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sums of ``flags`` between consecutive offsets."""
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
