@@ -6,11 +6,11 @@ import os
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, periodic_runs,
-                            piece_sampling, repeated_spans, semantic_leaks, token_counts, toxicity)
+                            piece_sampling, repeated_spans, semantic_leaks, source_mixing, token_counts, toxicity)
 from indicalake.session import new_workspace
 
 
@@ -120,3 +120,22 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2, 1, 5, 2, 1
+    and so on in the order of their names.  Documents labelled as good are taken
+    four times as readily as those labelled as bad."""
+    quality = spark.read.parquet(f"{tables_dir}/labels.parquet").select(
+        "doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0).alias("quality"))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+        return sources.withColumn("weight", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS)))
+
+    mix = source_mixing.mix_sources(documents(spark, tables_dir), weigh, quality=quality)
+    return mix.select("doc_id", "size", "source_size", "target",
+                      (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
