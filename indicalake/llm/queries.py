@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indicalake.llm import (credential_links, host_reputation, id_files, line_frequency, ngram_join, periodic_runs,
-                            piece_sampling, repeated_spans, semantic_leaks, source_mixing, token_counts, toxicity)
+from indicalake.llm import (credential_links, host_reputation, id_files, lexical_search, line_frequency, ngram_join,
+                            periodic_runs, piece_sampling, repeated_spans, semantic_leaks, source_mixing, token_counts,
+                            toxicity)
 from indicalake.session import new_workspace
 
 
@@ -139,3 +140,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = source_mixing.mix_sources(documents(spark, tables_dir), weigh, quality=quality)
     return mix.select("doc_id", "size", "source_size", "target",
                       (F.col("copies") * F.col("size") + F.col("part")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.search_documents(documents(spark, tables_dir),
+                                           spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
