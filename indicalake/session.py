@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +56,9 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/indicalake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_recorders: list[list[str]] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared root and read it back.
 
@@ -62,9 +67,34 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_workspace(df.sparkSession, "materialized")
     df.write.parquet(path)
+    if _recorders:
+        _recorders[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def recorded_copies() -> Iterator[list[str]]:
+    """A list that receives the folders which ``materialize`` writes meanwhile.
+
+    What is left in it at the end goes to the recorder around this one too.
+    """
+    made: list[str] = []
+    _recorders.append(made)
+    try:
+        yield made
+    finally:
+        _recorders.pop()
+        if _recorders:
+            _recorders[-1].extend(made)
+
+
+def release(spark: SparkSession, copies: list[str]) -> None:
+    """Delete recorded copies; no DataFrame that is still needed may read them."""
+    while copies:
+        path = spark._jvm.org.apache.hadoop.fs.Path(copies.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def number_rows(df: DataFrame) -> DataFrame:
     """``row, doc``: the rows of ``df``, each stored together with its number.
 
