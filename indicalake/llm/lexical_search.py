@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from indicalake.llm.text_scan import Block, blocks, mix, words_of
+from indicalake.llm.text_scan import blocks, codes_of, mix, words_of
 from indicalake.session import materialize
 
 # Everything in ASCII but letters and digits separates terms.
@@ -100,7 +100,7 @@ def build_index(rows: DataFrame) -> DataFrame:
                 if not len(block.starts):
                     continue
                 words = words_of(block, lower=True)
-                codes, n_terms = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+                codes, n_terms = codes_of(words), len(words.dictionary)
                 hashes = np.empty(n_terms, np.uint64)
                 hashes[codes] = block.word_hashes
                 pairs, times = np.unique(block.word_doc * n_terms + codes, return_counts=True)

@@ -1,11 +1,10 @@
 """Quality rules: basic text statistics and lines repeated across a host.
 
-A line is boilerplate when more than ``max_docs`` documents of one host hold
-it.  Near copies of one text would make each of its lines look like that, so
-documents are told apart by a signature, the smallest hash of their 3-word
-windows, which most near copies share: a line is only boilerplate if its
-documents are mostly different ones.  A document that loses too many of its
-words with such lines is depleted and rejected.
+A line is boilerplate when a certain share of the different documents of one
+host hold it, so the same line gets the same verdict however large the host has
+grown.  Near copies of one text count once: documents are told apart by the
+smallest hash of their 3-word windows, which most near copies share.  A document
+that loses too many of its words with such lines is depleted and rejected.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.llm.text_scan import (LOWER, Block, blocks, lists, mix, per_document,
-                                      prefix_sums, span_hash)
+from indicalake.llm.text_scan import (LOWER, Block, blocks, codes_of, encode_spans, lists, per_document,
+                                      prefix_sums, span_hash, words_of)
 from indicalake.session import materialize, number_rows
 
 SYMBOLS = np.zeros(256, bool)
@@ -31,22 +30,12 @@ STATISTICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long,
               "signature long, lines array<long>, line_words array<int>, line_numbers array<int>")
 
 
-def repeated(values: np.ndarray) -> np.ndarray:
-    """Whether each value occurs more than once."""
-    order = np.argsort(values, kind="stable")
-    same = np.diff(values[order]) == 0
-    out = np.zeros(len(values), bool)
-    out[order[1:][same]] = True
-    out[order[:-1][same]] = True
-    return out
-
-
 def line_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``starts, ends, documents`` of all lines that hold a word."""
     breaks = np.flatnonzero(block.data == 10)
     starts = np.union1d(block.offsets[:-1], breaks + 1)
     starts = starts[starts < len(block.data)]
-    ends = np.minimum(np.append(starts[1:], len(block.data)), len(block.data))
+    ends = np.append(starts[1:], len(block.data))[:len(starts)]
     ends = ends - (block.data[ends - 1] == 10)
     words = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, starts)
     docs = np.searchsorted(block.offsets, starts, side="right") - 1
@@ -56,19 +45,20 @@ def line_spans(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def describe(block: Block) -> list[pa.Array]:
     """The columns of ``STATISTICS`` for a block of documents."""
     n, offsets = len(block.offsets) - 1, block.word_offsets
-    own = mix(np.arange(n, dtype=np.uint64))  # keeps equal hashes of different documents apart
     characters = np.concatenate([[0], np.cumsum((block.data & 0xC0) != 0x80)])
     word_chars = characters[block.ends] - characters[block.starts]
 
-    exact = prefix_sums(block.data)
     starts, ends, docs = line_spans(block)
-    _, first = np.unique(span_hash(exact, starts, ends) ^ own[docs], return_index=True)
+    texts = encode_spans(block.data, starts, ends)
+    _, first = np.unique(docs * len(texts.dictionary) + codes_of(texts), return_index=True)
     n_dup = np.bincount(docs, minlength=n) - np.bincount(docs[first], minlength=n)
 
-    words = prefix_sums(span_hash(exact, block.starts, block.ends))
-    at = np.arange(len(block.starts))
+    words, at = codes_of(words_of(block)), np.arange(len(block.starts))
     at = at[at + 3 <= offsets[1:][block.word_doc]]
-    twice = at[repeated(span_hash(words, at, at + 3) ^ own[block.word_doc[at]])]
+    window = block.word_doc[at]
+    for shift in range(3):  # number what is equal so far, then add the next word
+        _, window = np.unique(window * (len(words) + 1) + words[at + shift], return_inverse=True)
+    twice = at[np.bincount(window)[window] > 1]
     covered = np.zeros(len(block.starts) + 2, bool)
     for shift in range(3):
         covered[twice + shift] = True
@@ -104,13 +94,17 @@ def text_statistics(docs: DataFrame, keep: list[str], text_col: str = "text") ->
     return rows.mapInArrow(scan, f"{kept}, {STATISTICS}")
 
 
-def boilerplate_lines(stats: DataFrame, max_docs: int, min_different: float) -> DataFrame:
-    """``host, line`` of lines in more than ``max_docs`` mostly different documents of a host."""
-    in_docs = stats.select("host", "signature", F.explode(F.array_distinct("lines")).alias("line"))
-    return (in_docs.groupBy("host", "line", "signature").agg(F.count("*").alias("docs"))
-            .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("docs").alias("docs"))
-            .filter((F.col("different") > max_docs) & (F.col("different") >= min_different * F.col("docs")))
-            .select("host", "line"))
+def boilerplate_lines(stats: DataFrame, min_share: float, min_docs: int) -> DataFrame:
+    """``host, line`` of lines in at least ``min_share`` of a host's different documents.
+
+    Below ``min_docs`` documents a share says nothing; such lines stay.
+    """
+    hosts = (stats.filter("n_words > 0").select("host", "signature").distinct()
+             .groupBy("host").agg(F.count("*").alias("documents")))
+    in_docs = stats.select("host", "signature", F.explode(F.array_distinct("lines")).alias("line")).distinct()
+    return (in_docs.groupBy("host", "line").agg(F.count("*").alias("different"))
+            .filter(F.col("different") >= min_docs).join(hosts, "host")
+            .filter(F.col("different") >= min_share * F.col("documents")).select("host", "line"))
 
 
 def base_failed(min_words: int = 50, max_repeated: int = 50) -> Column:
@@ -132,14 +126,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return judge_texts(texts, **limits).withColumnRenamed("id", id_col)
 
 
-def judge_texts(texts: DataFrame, max_docs: int = 50, min_different: float = 0.5, min_left: float = 0.25) -> DataFrame:
+def judge_texts(texts: DataFrame, min_share: float = 0.08, min_docs: int = 20, min_left: float = 0.25) -> DataFrame:
     """``judge_documents`` for ``row, id, host, text``, read once."""
     texts = texts.withColumn("host", F.coalesce(F.col("host").cast("string"), F.lit("")))
     stats = materialize(text_statistics(texts, ["row", "id", "host"]))
     lines = stats.select("row", "host", F.explode(F.arrays_zip("lines", "line_words", "line_numbers")).alias("l"))
     removed = (lines.select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("n"),
                             F.col("l.line_numbers").alias("number"))
-               .join(boilerplate_lines(stats, max_docs, min_different), ["host", "line"])
+               .join(boilerplate_lines(stats, min_share, min_docs), ["host", "line"])
                .groupBy("row").agg(F.collect_list("number").alias("removed"), F.sum("n").alias("n_removed")))
     left = F.col("n_words") - F.coalesce("n_removed", F.lit(0))
     return (stats.drop("lines", "line_words", "line_numbers", "signature", "host").join(removed, "row", "left")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.llm.text_scan import Block, blocks, word_codes
+from indicalake.llm.text_scan import Block, blocks, codes_of, words_of
 
 RUN = np.dtype([("doc", np.int64), ("start", np.int64), ("length", np.int64), ("period", np.int64)])
 
@@ -105,7 +105,7 @@ def lag_scan(words: np.ndarray, copies: int, min_words: int) -> list[tuple[int,
 
 def block_runs(block: Block, copies: int, min_words: int) -> np.ndarray:
     """The runs of all documents of a block, by document, start and period; starts are word numbers."""
-    words, found = word_codes(block), []
+    words, found = codes_of(words_of(block)), []
     for first, end in split_by_rare_words(words, block.word_doc, copies, min_words):
         doc = block.word_doc[first]
         base = first - block.word_offsets[doc]

@@ -118,18 +118,24 @@ def blocks(texts: pa.Array, max_bytes: int = 1 << 20, separators: np.ndarray = S
         first = end
 
 
-def word_codes(block: Block, lower: bool = False) -> np.ndarray:
-    """A number for every word of the block, equal for equal words only."""
-    return words_of(block, lower).indices.to_numpy().astype(np.int64)
+def encode_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.DictionaryArray:
+    """The bytes of ascending spans, none of which overlap, as an encoded Arrow array."""
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts[ends > starts]] += 1
+    edges[ends[ends > starts]] -= 1
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    inside = data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(inside)).dictionary_encode()
 
 
 def words_of(block: Block, lower: bool = False) -> pa.DictionaryArray:
-    """The words as an encoded Arrow array; with ``lower``, A-Z count as a-z."""
-    inside = ~block.separators[block.data]
-    data = (LOWER[block.data] if lower else block.data)[inside]
-    offsets = np.concatenate([[0], np.cumsum(block.ends - block.starts)])
-    return pa.LargeStringArray.from_buffers(len(block.starts), pa.py_buffer(offsets), pa.py_buffer(data)
-                                            ).dictionary_encode()
+    """The words of a block; with ``lower``, A-Z count as a-z."""
+    return encode_spans(LOWER[block.data] if lower else block.data, block.starts, block.ends)
+
+
+def codes_of(encoded: pa.DictionaryArray) -> np.ndarray:
+    """A number for each value, equal for equal values only."""
+    return encoded.indices.to_numpy().astype(np.int64)
 
 
 def per_document(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
