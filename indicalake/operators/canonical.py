@@ -68,8 +68,26 @@ def first_deliveries(valid_events: DataFrame) -> DataFrame:
     return keep_extreme(valid_events, ["event_id"], ["chegada", "seq"], last=False)
 
 
-def conform_assessments(rows: DataFrame, cut: float = LITERACY_CUTS["1.0"]) -> DataFrame:
+# Where the canonical table is kept current by merges, rows carry their merge key
+# and rank: of rows with one key the highest rank stays.
+MERGE_KEY, MERGE_RANK = "_key", "_rank"
+
+
+def assessment_rank() -> Column:
+    """The latest-received file wins, then the highest line, then the highest seq."""
+    received = F.coalesce("recebido_em", F.lit(EARLIEST).cast("timestamp"))
+    return F.struct(F.unix_micros(received).alias("a"), F.col("linha").alias("b"), F.col("seq").alias("c"))
+
+
+def event_rank() -> Column:
+    """The earliest arrival wins, then the lowest seq."""
+    return F.struct((-F.unix_micros("chegada")).alias("a"), (-F.col("seq")).alias("b"),
+                    F.lit(0).cast("long").alias("c"))
+
+
+def conform_assessments(rows: DataFrame, cut: float = LITERACY_CUTS["1.0"], *more: Column) -> DataFrame:
     return rows.select(
+        *more,
         *BUSINESS_KEY, "media_portugues", "taxa_alfabetizacao",
         threshold_flag(F.col("media_portugues"), cut).alias("alfabetizado"),
         F.lit(None).cast("string").alias("event_id"),
@@ -79,8 +97,9 @@ def conform_assessments(rows: DataFrame, cut: float = LITERACY_CUTS["1.0"]) -> D
     )
 
 
-def conform_events(rows: DataFrame) -> DataFrame:
+def conform_events(rows: DataFrame, *more: Column) -> DataFrame:
     return rows.select(
+        *more,
         *BUSINESS_KEY,
         F.lit(None).cast("double").alias("media_portugues"), "taxa_alfabetizacao",
         F.lit(None).cast("boolean").alias("alfabetizado"),
@@ -93,37 +112,28 @@ def finish_canonical(rows: DataFrame, processed_at: Column | None = None) -> Dat
     stamped = label_codes(rows).select(
         "*", record_id().alias("record_id"),
         (processed_at if processed_at is not None else F.current_timestamp()).alias("processed_at"))
-    return stamped.select(*SILVER_COLUMNS)
+    ranked = [F.coalesce("event_id", "record_id").alias(MERGE_KEY), MERGE_RANK] if MERGE_RANK in rows.columns else []
+    return stamped.select(*SILVER_COLUMNS, *ranked)
 
 
 def canonical_measurements(batch_validation: DataFrame, event_validation: DataFrame | None,
                            cut: float = LITERACY_CUTS["1.0"],
-                           processed_at: Column | None = None) -> DataFrame:
+                           processed_at: Column | None = None, ranked: bool = False) -> DataFrame:
     """Merge valid, deduplicated assessment rows and events into one table.
 
     ``batch_validation`` must carry ``recebido_em`` (validate with
     ``keep_lineage=True``).  Without an event table the batch part stands alone.
+    ``ranked`` adds the merge key and rank, for tables that later rows are merged into.
     """
-    batch = conform_assessments(latest_assessments(batch_validation.filter("valido")), cut)
-    parts = batch
+    rank = [assessment_rank().alias(MERGE_RANK)] if ranked else []
+    parts = conform_assessments(latest_assessments(batch_validation.filter("valido")), cut, *rank)
     if event_validation is not None:
-        events = conform_events(first_deliveries(
-            event_validation.filter("valido").select(
-                "event_id", "chegada", "seq", *BUSINESS_KEY, "taxa_alfabetizacao",
-                "event_time", "source", "schema_version")))
-        parts = batch.unionByName(events)
+        parts = parts.unionByName(canonical_events(event_validation, ranked))
     return finish_canonical(parts, processed_at)
 
 
-def merge_canonical(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Keyed upsert of canonical rows: an update's batch row replaces the target
-    row with its record_id; an event whose event_id the target holds is ignored;
-    everything else is inserted.  Idempotent: merging the same updates again
-    gives the same table."""
-    batch = updates.filter(F.col("event_id").isNull())
-    events = updates.filter(F.col("event_id").isNotNull())
-    kept = target.join(batch.select("record_id"), "record_id", "left_anti")
-    new_events = events.join(target.filter(F.col("event_id").isNotNull()).select("event_id"),
-                             "event_id", "left_anti")
-    current = kept.join(new_events.select("record_id"), "record_id", "left_anti")
-    return current.unionByName(batch).unionByName(new_events).select(*SILVER_COLUMNS)
+def canonical_events(event_validation: DataFrame, ranked: bool = False) -> DataFrame:
+    """Valid events, one row per event id, in the canonical table's columns but those that ``finish_canonical`` adds."""
+    first = first_deliveries(event_validation.filter("valido").select(
+        "event_id", "chegada", "seq", *BUSINESS_KEY, "taxa_alfabetizacao", "event_time", "source", "schema_version"))
+    return conform_events(first, *([event_rank().alias(MERGE_RANK)] if ranked else []))

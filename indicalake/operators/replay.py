@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ def replay_percent_rates(run, events_validated: DataFrame) -> None:
     Each republished event gets a new id derived from the original id and
     the replay run, keeps the original id, and the replay is audited.
     """
-    started = dt.datetime.now(dt.timezone.utc)
     valid_ids = events_validated.filter("valido").select("event_id").distinct()
     cands = percent_rate_candidates(events_validated)
     orig = F.expr("variant_get(try_parse_json(payload), '$.event_id', 'string')")
@@ -48,8 +45,8 @@ def replay_percent_rates(run, events_validated: DataFrame) -> None:
     out = first.select(F.col("event_id").alias("event_id_original"), new_id.alias("event_id"),
                        "seq", "event_time", "ano", "sigla_uf", "id_municipio", "rede",
                        "taxa_alfabetizacao", "source", F.lit(run.run_id).alias("replay_run_id"))
-    obs = Observation("replay")
     # append-only: ids already replayed were removed above, so a rerun appends nothing
-    out.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
-    n = obs.get["n"]
-    run.audit("quarantine_replay", "SUCCESS", started, n, n, 0)
+    with run.task("quarantine_replay") as counts:
+        seen = Observation()
+        out.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+        counts |= {"rows_read": seen.get["n"], "rows_written": seen.get["n"], "rows_rejected": 0}

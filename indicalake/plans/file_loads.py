@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicalake.session import new_workspace
-from indicalake.sources.csv_files import csv_records, file_load_status
+from indicalake.sources.csv_files import CSV_COLUMNS, csv_records, file_load_status
+from indicalake.sources.large_csv import read_large_csv
 from indicalake.sources.schemas import LOAD_STATUS_SCHEMA
 from indicalake.sources.sinks import append_rows, overwrite_table, read_table
 from indicalake.sources.tables import RawTables
@@ -59,3 +60,10 @@ def source_load_status(spark: SparkSession, tables_dir: str, run_id: str = "load
     append_rows(status.unionByName(registers).withColumn("run_id", F.lit(run_id)), path, LOAD_STATUS_SCHEMA, ["run_id"])
     return (read_table(spark, path, LOAD_STATUS_SCHEMA).filter(F.col("run_id") == run_id)
             .select(*LOAD_STATUS_SCHEMA.fieldNames()))
+
+
+def national_csv_load(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Land the national assessment CSV, a file of any size, as untouched text with line numbers."""
+    target = f"{root or new_workspace(spark, 'national-csv')}/raw/avaliacao_nacional"
+    overwrite_table(read_large_csv(spark, path), target)
+    return spark.read.parquet(target).select("linha", *CSV_COLUMNS)

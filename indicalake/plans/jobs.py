@@ -13,12 +13,20 @@ from pyspark.sql import functions as F
 
 from indicalake.operators import events as ev_ops
 from indicalake.operators import files as file_ops
-from indicalake.operators import marts, quality, runs, targets
-from indicalake.operators.canonical import BUSINESS_KEY
+from indicalake.operators import marts, ml, quality, revisions, runs, serving, targets
+from indicalake.operators.canonical import BUSINESS_KEY, MERGE_KEY, MERGE_RANK, canonical_events
+from indicalake.operators.replay import replay_percent_rates
 from indicalake.plans.lakehouse import Lakehouse
+from indicalake.plans.pipeline import (
+    MARTS, RAW_EVENT_COLUMNS, Run, census, load_bronze_batch, raw_events, run_tasks, silver_table, write_quarantine,
+)
 from indicalake.rules import LITERACY_CUTS
-from indicalake.sources.schemas import SILVER_COLUMNS
+from indicalake.session import materialize, new_workspace
+from indicalake.sources import document_files
+from indicalake.sources.schemas import QUARANTINE_SCHEMA, SILVER_COLUMNS
+from indicalake.sources.sinks import overwrite_partitions, overwrite_table, read_table
 from indicalake.sources.tables import RawTables
+from indicalake.streaming import events
 
 CUTOFF = "2026-01-01 00:00:00Z"
 PROFILED = [c for c in SILVER_COLUMNS if c != "processed_at"]
@@ -40,19 +48,17 @@ def event_validation(spark, tables_dir):
     return lakehouse(spark, tables_dir)[1].event_validation
 
 
-def silver_build(spark, tables_dir):
-    return lakehouse(spark, tables_dir)[1].silver
-
-
-def _silver_once(lh: Lakehouse) -> DataFrame:
-    """The canonical table computed once for jobs that scan it in several branches."""
-    from indicalake.session import materialize
-    return materialize(lh.silver)
+def silver_build(spark, tables_dir, run_id: str = "silver", root: str | None = None):
+    """Replace the canonical table under ``root``, rejected rows going to the quarantine."""
+    run = _run(spark, tables_dir, run_id, root)
+    run_tasks(run, ["silver"])
+    return silver_table(run)
 
 
 def quality_gate(spark, tables_dir, floor: float = 0.8):
+    """Every blocking check on the canonical table with its verdict; the daily job fails its task on it."""
     t, lh = lakehouse(spark, tables_dir)
-    return quality.blocking_checks(_silver_once(lh), t.uf, t.municipio, floor)
+    return quality.blocking_checks(materialize(lh.silver), t.uf, t.municipio, floor)
 
 
 def municipality_indicators(spark, tables_dir):
@@ -236,6 +242,25 @@ def file_row_reconciliation(spark, tables_dir):
     return file_ops.file_row_reconciliation(lh.batch_validation, t.arquivos)
 
 
+def measurement_history(spark, tables_dir, run_id: str = "history", root: str | None = None):
+    """Every version of every assessment measurement with the time in which it held.
+
+    Deliveries are merged into a lasting table, from which the history follows; a
+    later one closes the version before it.
+    """
+    run = _run(spark, tables_dir, run_id, root)
+    delivered = revisions.deliveries(Lakehouse.from_tables(run.tables).batch_validated)
+    run.store.merge("entregas", delivered, revisions.DELIVERY_KEY, "_order", run_id, run.buckets)
+    run.store.publish({"historico": revisions.measurement_history(run.store.read("entregas"))}, run_id)
+    return run.store.read("historico")
+
+
+def file_impact(spark, tables_dir):
+    """How much of the canonical table rests on each assessment file."""
+    t, lh = lakehouse(spark, tables_dir)
+    return revisions.file_impact(lh.batch_validated, canonical_events(lh.events_validated), t.arquivos)
+
+
 # --- events ---------------------------------------------------------------------------
 
 def event_lag(spark, tables_dir):
@@ -280,46 +305,23 @@ def run_cost(spark, tables_dir, preco_hora: float = 2.0, preco_milhao: float = 0
     return runs.run_cost(_runs(spark, tables_dir), preco_hora, preco_milhao)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
-
 # --- models ---------------------------------------------------------------------------
 
 def feature_table(spark, tables_dir):
-    from indicalake.operators import ml
     t, lh = lakehouse(spark, tables_dir)
     return ml.feature_table(lh.indicators, t.municipio, t.uf)
 
 
-def _fitted(spark, tables_dir):
-    from indicalake.operators import ml
-    rows = ml.design(feature_table(spark, tables_dir)).persist()
-    train, test, last = ml.split_last_year(rows)
-    n_train, n_test = train.count(), test.count()
-    model = ml.fit_linear(train)
-    return rows, train, test, model, n_train, n_test
-
-
 def rate_regression(spark, tables_dir):
-    from indicalake.operators import ml
-    _, _, _, model, n_train, _ = _fitted(spark, tables_dir)
-    return ml.coefficients(model, spark, n_train)
+    fit = ml.fit_last_year(feature_table(spark, tables_dir))
+    return ml.coefficients(fit.model, spark, fit.n_train)
 
 
 def model_comparison(spark, tables_dir):
-    from indicalake.operators import ml
-    _, train, test, model, n_train, n_test = _fitted(spark, tables_dir)
-    mean = train.agg(F.avg("taxa")).first()[0]
-    base = ml.error_metrics(test.withColumn("prediction", F.lit(mean).cast("double")))
-    reg = ml.error_metrics(model.transform(test))
-    counts = [F.lit(n_train).cast("long").alias("linhas_treino"),
-              F.lit(n_test).cast("long").alias("linhas_teste")]
-    return (base.select(F.lit("baseline").alias("modelo"), "*", *counts)
-            .unionByName(reg.select(F.lit("regressao").alias("modelo"), "*", *counts)))
+    return ml.compare_models(feature_table(spark, tables_dir))
 
 
 def vulnerability_clusters(spark, tables_dir, k: int = 4, seed: int = 42):
-    from indicalake.operators import ml
     t, lh = lakehouse(spark, tables_dir)
     rated = lh.indicators.filter((F.col("rede") == 0) & F.col("taxa_alfabetizacao_media").isNotNull())
     latest = rated.groupBy("id_municipio").agg(F.max("ano").alias("ano"))
@@ -337,172 +339,176 @@ def vulnerability_clusters(spark, tables_dir, k: int = 4, seed: int = 42):
 
 # --- jobs that write tables -----------------------------------------------------------
 
-def _run(spark, tables_dir, name: str, run_id: str):
-    from indicalake.plans.pipeline import Run
-    from indicalake.session import new_workspace
-    return Run(spark, RawTables(spark, tables_dir), new_workspace(spark, name), run_id)
+def _run(spark, tables_dir, run_id: str, root: str | None = None, **options) -> Run:
+    """A run on the lasting store under ``root``, or on a new one."""
+    return Run(spark, RawTables(spark, tables_dir), root or new_workspace(spark, run_id), run_id, **options)
 
 
-def bronze_batch_load(spark, tables_dir, run_id: str = "bronze-load"):
-    """Land the raw assessment rows with lineage (twice, to show a rerun replaces)."""
-    from indicalake.plans.pipeline import load_bronze_batch
-    run = _run(spark, tables_dir, "bronze_batch_load", run_id)
+def bronze_batch_load(spark, tables_dir, run_id: str = "bronze-load", root: str | None = None):
+    """Land the raw assessment rows with lineage, and the registers and targets beside them."""
+    run = _run(spark, tables_dir, run_id, root)
     load_bronze_batch(run)
-    return load_bronze_batch(run)
+    return run.store.read("bronze_avaliacao")
 
 
-def quarantine_records(spark, tables_dir, run_id: str = "quarantine"):
-    from indicalake.plans.pipeline import write_quarantine
-    from indicalake.sources.schemas import QUARANTINE_SCHEMA
-    from indicalake.sources.sinks import read_table
-    run = _run(spark, tables_dir, "quarantine_records", run_id)
-    lh = Lakehouse.from_tables(run.tables)
-    write_quarantine(run, lh)
-    write_quarantine(run, lh)
+def quarantine_records(spark, tables_dir, run_id: str = "quarantine", root: str | None = None):
+    run = _run(spark, tables_dir, run_id, root)
+    write_quarantine(run, Lakehouse.from_tables(run.tables))
     return (read_table(spark, run.quarantine_path, QUARANTINE_SCHEMA)
             .filter(F.col("run_id") == run_id).select(*QUARANTINE_SCHEMA.fieldNames()))
 
 
-def stage_audit(spark, tables_dir, run_id: str = "stage-audit"):
-    from indicalake.plans.pipeline import build_silver
-    run = _run(spark, tables_dir, "stage_audit", run_id)
-    build_silver(run, Lakehouse.from_tables(run.tables))
-    from indicalake.sources.schemas import AUDIT_SCHEMA
-    return (run.audit_rows().filter(F.col("task_name") == "silver")
-            .select(*AUDIT_SCHEMA.fieldNames()))
+def stage_audit(spark, tables_dir, run_id: str = "stage-audit", root: str | None = None):
+    """Build the canonical table and return its audit row."""
+    return run_tasks(_run(spark, tables_dir, run_id, root), ["silver"])
 
 
-def gold_publish(spark, tables_dir, floor: float = 0.8, run_id: str = "gold"):
-    from indicalake.plans.pipeline import gate_and_publish
-    run = _run(spark, tables_dir, "gold_publish", run_id)
-    silver = Lakehouse.from_tables(run.tables).silver
-    passed, counts = gate_and_publish(run, silver, floor)
-    return spark.createDataFrame([(m, passed, n) for m, n in counts.items()],
+def gold_publish(spark, tables_dir, floor: float = 0.8, run_id: str = "gold", root: str | None = None):
+    """Publish both marts if the gate passes; else the marts under ``root`` stay as they are."""
+    run = _run(spark, tables_dir, run_id, root, floor=floor)
+    audit = run_tasks(run, ["silver", "quality", "gold"])
+    passed = audit.filter("task_name = 'gold' AND status = 'SUCCESS'").count() == 1
+    held = {name: run.store.read(name) for name in MARTS}
+    return spark.createDataFrame([(name, passed, mart.count() if mart else 0) for name, mart in held.items()],
                                  "mart string, published boolean, row_count long")
 
 
-def end_to_end_run(spark, tables_dir, run_id: str = "daily"):
-    from indicalake.plans.pipeline import run_daily_job
-    run = _run(spark, tables_dir, "end_to_end_run", run_id)
-    return run_daily_job(run).select("run_id", "task_name", "status", "rows_read",
-                                     "rows_written", "rows_rejected")
+def end_to_end_run(spark, tables_dir, run_id: str = "daily", root: str | None = None):
+    """The whole daily job, one audit row per task."""
+    return run_tasks(_run(spark, tables_dir, run_id, root)).select(
+        "run_id", "task_name", "status", "rows_read", "rows_written", "rows_rejected")
 
 
-def monitoring_census(spark, tables_dir, run_id: str = "census"):
-    from indicalake.plans.pipeline import (
-        census, census_targets, load_bronze_batch, raw_events, silver_table, build_silver,
-    )
-    from indicalake.sources.sinks import Publisher, overwrite_table
-    run = _run(spark, tables_dir, "monitoring_census", run_id)
+def monitoring_census(spark, tables_dir, run_id: str = "census", root: str | None = None):
+    """Build all tables and count them."""
+    run = _run(spark, tables_dir, run_id, root)
     load_bronze_batch(run)
-    overwrite_table(raw_events(run.tables.eventos), run.path("bronze", "eventos"))
-    build_silver(run, Lakehouse.from_tables(run.tables))
+    run.store.publish({"bronze_eventos": raw_events(run.tables.eventos)}, run_id)
+    run_tasks(run, ["silver"])
+    silver = silver_table(run)
+    run.store.publish({name: mart(silver) for name, mart in MARTS.items()}, run_id)
+    return census(run)
+
+
+def table_maintenance(spark, tables_dir, retention_days: float = 7.0, run_id: str = "upkeep", root: str | None = None):
+    """Merge small files of every table and remove versions superseded for longer than
+    the retention period.  The tables are built first, as daily loads leave them."""
+    run = _run(spark, tables_dir, run_id, root)
+    run_tasks(run, ["setup", "bronze_batch", "bronze_streaming", "silver"])
     silver = silver_table(run)
-    Publisher(spark, run.path("gold")).publish(
-        {"indicador_municipio": marts.municipality_indicators(silver),
-         "resumo_uf": marts.state_summary(silver)}, run_id)
-    return census(run, census_targets(run))
+    run.store.publish({name: mart(silver) for name, mart in MARTS.items()}, run_id)
+    rows = []
+    for name in ("bronze_avaliacao", "bronze_eventos", "silver", *MARTS):
+        before = len(run.store.files(name))
+        run.store.compact(name, run_id)
+        rows.append((name, run.store.read(name).count(), before, len(run.store.files(name))))
+    run.store.expire(retention_days * 86400)
+    return spark.createDataFrame(rows, "tabela string, linhas long, arquivos_antes long, arquivos_depois long")
 
 
-def incremental_partition_load(spark, tables_dir, cutoff: str = CUTOFF):
+def incremental_partition_load(spark, tables_dir, cutoff: str = CUTOFF, root: str | None = None):
     """First load: files received before ``cutoff``; second: the others (and
     files missing from the manifest), replacing only the years they contain."""
-    from indicalake.session import new_workspace
-    from indicalake.sources.sinks import overwrite_partitions, overwrite_table
-    t = RawTables(spark, tables_dir)
-    ts = F.lit(cutoff).cast("timestamp")
-    early = t.arquivos.filter(F.col("recebido_em") < ts).select("arquivo")
-    first = t.avaliacao.join(early, "arquivo", "left_semi")
-    second = t.avaliacao.join(early, "arquivo", "left_anti")
-    path = new_workspace(spark, "incremental_partition_load") + "/silver_batch"
-    overwrite_table(Lakehouse(first, t.arquivos, None, t.uf, t.municipio).silver, path, ["ano"])
-    update = Lakehouse(second, t.arquivos, None, t.uf, t.municipio).silver
-    overwrite_partitions(update, path, ["ano"])
-    overwrite_partitions(update, path, ["ano"])
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
-
-
-def silver_merge_upsert(spark, tables_dir, cutoff: str = CUTOFF):
+    run = _run(spark, tables_dir, "incremental", root)
+    t = run.tables
+    early = t.arquivos.filter(F.col("recebido_em") < F.lit(cutoff).cast("timestamp")).select("arquivo")
+    for name, how, keep in (("first", "left_semi", False), ("second", "left_anti", True)):
+        rows = Lakehouse(t.avaliacao.join(early, "arquivo", how), t.arquivos, None, t.uf, t.municipio).silver
+        run.store.publish({"silver_batch": rows}, name, part=F.col("ano"), keep_others=keep)
+    return run.store.read("silver_batch")
+
+
+def silver_merge_upsert(spark, tables_dir, cutoff: str = CUTOFF, root: str | None = None):
     """Merge late files and events into the canonical table built before ``cutoff``."""
-    from indicalake.operators.canonical import merge_canonical
-    from indicalake.session import new_workspace
-    from indicalake.sources.sinks import Publisher
-    t = RawTables(spark, tables_dir)
-    root = new_workspace(spark, "silver_merge_upsert")
-    pub = Publisher(spark, root)
-    pub.publish({"silver": Lakehouse.received_before(t, cutoff).silver}, "initial")
-    updates = Lakehouse.received_from(t, cutoff).silver
-    for attempt in ("merge", "merge-again"):
-        pub.publish({"silver": merge_canonical(pub.read("silver"), updates)}, attempt)
-    return pub.read("silver").select(*SILVER_COLUMNS)
+    run = _run(spark, tables_dir, "merge", root)
+    for received in (Lakehouse.received_before, Lakehouse.received_from):
+        run.store.merge("silver", received(run.tables, cutoff).ranked_silver, [MERGE_KEY], MERGE_RANK,
+                        received.__name__, run.buckets)
+    return silver_table(run)
 
 
 def serving_documents(spark, tables_dir):
-    from indicalake.operators.serving import serving_documents as docs
-    return docs(lakehouse(spark, tables_dir)[1].indicators)
+    return serving.serving_documents(lakehouse(spark, tables_dir)[1].indicators)
 
 
-def serving_sync(spark, tables_dir, cutoff: str = CUTOFF):
+def serving_sync(spark, tables_dir, cutoff: str = CUTOFF, root: str | None = None):
     """Sync documents built before ``cutoff``, then documents over all data, into
-    an initially empty store kept as a versioned table."""
-    from indicalake.operators.serving import serving_documents as docs
-    from indicalake.operators.serving import sync_documents
-    from indicalake.session import new_workspace
-    from indicalake.sources.sinks import Publisher
-    t = RawTables(spark, tables_dir)
-    pub = Publisher(spark, new_workspace(spark, "serving_sync"))
-    store = spark.createDataFrame([], "doc_key string, documento string")
-    for i, lh in enumerate([Lakehouse.received_before(t, cutoff), Lakehouse.from_tables(t)]):
-        pub.publish({"store": sync_documents(store, docs(lh.indicators))}, f"sync-{i}")
-        store = pub.read("store")
-    return store
+    a document store kept as files, in bounded batches."""
+    run = _run(spark, tables_dir, "serving", root)
+    store = document_files.DocumentFiles(run.path("documents"))
+    for lh in (Lakehouse.received_before(run.tables, cutoff), Lakehouse.from_tables(run.tables)):
+        documents = materialize(serving.serving_documents(lh.indicators))
+        run.store.publish({"conflitos": documents.filter("conflito")}, run.run_id)
+        store.sync(documents)
+    return store.read(spark)
 
 
-def ml_experiment_log(spark, tables_dir, experiment_run_id: str = "experiment"):
+def ml_experiment_log(spark, tables_dir, experiment_run_id: str = "experiment", root: str | None = None):
     """Record both compared models as experiments: parameters, features, a
     content version of the training and test rows, counts and metrics.  The
-    experiments table, coefficients and known limitations are written under
-    the shared folder."""
-    from indicalake.operators import ml
-    from indicalake.session import new_workspace
-    from indicalake.sources.sinks import overwrite_partitions, overwrite_table
-    rows, train, test, model, n_train, n_test = _fitted(spark, tables_dir)
-    root = new_workspace(spark, "ml_experiment_log")
+    experiments table, coefficients and known limitations are kept under ``root``,
+    where a rerun of the same id replaces its own rows."""
+    root = root or new_workspace(spark, "experiments")
+    fit = ml.fit_last_year(feature_table(spark, tables_dir))
     content = F.xxhash64(*["ano", "sigla_uf", "id_municipio", "taxa", *ml.NUMERIC_FEATURES,
                            "regiao"]).cast("decimal(38,0)")
-    version = (rows.agg(F.count(F.lit(1)).alias("n"), F.sum(content).alias("h"))
-               .select(F.sha2(F.concat_ws(":", F.col("n").cast("string"),
-                                          F.col("h").cast("string")), 256).alias("versao_dados")))
-    cmp = model_comparison(spark, tables_dir)
+    version = fit.rows.agg(F.sha2(F.concat_ws(":", F.count(F.lit(1)).cast("string"),
+                                              F.sum(content).cast("string")), 256)).first()[0]
     meta = spark.createDataFrame(
         [("baseline", "{}", []),
          ("regressao", '{"intercept": true, "regularizacao": 0}', list(ml.TERMS))],
         "modelo string, parametros string, features array<string>")
     limits = ("Unweighted means mixing batch and event rows; last year held out only; "
               "no uncertainty estimates.")
-    log = (cmp.join(meta, "modelo").join(version, how="inner", on=F.lit(True))
-           .select(F.lit(experiment_run_id).alias("experiment_run_id"), "modelo", "parametros",
-                   "features", "versao_dados", "linhas_treino", "linhas_teste", "rmse", "mae",
-                   "r2", F.lit(limits).alias("limitacoes")))
+    log = fit.comparison().join(meta, "modelo").select(
+        F.lit(experiment_run_id).alias("experiment_run_id"), "modelo", "parametros", "features",
+        F.lit(version).alias("versao_dados"), "linhas_treino", "linhas_teste", "rmse", "mae", "r2",
+        F.lit(limits).alias("limitacoes"))
     overwrite_partitions(log, f"{root}/experiments", ["experiment_run_id"])
-    overwrite_table(ml.coefficients(model, spark, n_train),
-                    f"{root}/artefacts/{experiment_run_id}/coefficients")
+    overwrite_table(ml.coefficients(fit.model, spark, fit.n_train), f"{root}/artefacts/{experiment_run_id}/coefficients")
     return (spark.read.schema(log.schema).parquet(f"{root}/experiments")
-            .filter(F.col("experiment_run_id") == experiment_run_id)
-            .select("experiment_run_id", "modelo", "parametros", "features", "versao_dados",
-                    "linhas_treino", "linhas_teste", "rmse", "mae", "r2"))
+            .filter(F.col("experiment_run_id") == experiment_run_id).drop("limitacoes"))
 
 
-def quarantine_replay(spark, tables_dir, run_id: str = "replay"):
+def quarantine_replay(spark, tables_dir, run_id: str = "replay", root: str | None = None):
     """Repair events rejected only for a rate sent in percent and republish
     them once, under a replay audit record (replaying again adds nothing)."""
-    from indicalake.operators.replay import replay_percent_rates
-    from indicalake.plans.pipeline import Run
-    from indicalake.session import new_workspace
-    run = Run(spark, RawTables(spark, tables_dir), new_workspace(spark, "quarantine_replay"), run_id)
-    lh = Lakehouse.from_tables(run.tables)
-    replay_percent_rates(run, lh.events_validated)
+    run = _run(spark, tables_dir, run_id, root)
+    replay_percent_rates(run, Lakehouse.from_tables(run.tables).events_validated)
     return (spark.read.parquet(run.path("replays"))
             .filter(F.col("replay_run_id") == run_id)
             .select("event_id_original", "seq", "event_time", "ano", "sigla_uf", "id_municipio",
                     "rede", "taxa_alfabetizacao", "source", "replay_run_id"))
+
+
+# --- event streams --------------------------------------------------------------------
+# Each drains all landed events and stops; on the same ``root`` the next call reads only new files.
+
+def bronze_stream_ingest(spark, tables_dir, root: str | None = None):
+    run = _run(spark, tables_dir, "stream-ingest", root)
+    events.ingest_raw(run, run.tables.path("eventos"))
+    return spark.read.parquet(run.path("bronze_eventos")).select(*RAW_EVENT_COLUMNS)
+
+
+def event_routing(spark, tables_dir, root: str | None = None):
+    run = _run(spark, tables_dir, "stream-routing", root)
+    events.route_events(run, run.tables.path("eventos"))
+    return events.routed(run)
+
+
+def streaming_silver_upsert(spark, tables_dir, root: str | None = None):
+    run = _run(spark, tables_dir, "stream-upsert", root)
+    events.upsert_event_rows(run, run.tables.path("eventos"))
+    return events.canonical_event_rows(run)
+
+
+def stream_flow_metrics(spark, tables_dir, root: str | None = None):
+    run = _run(spark, tables_dir, "stream-flow", root)
+    events.measure_flow(run, run.tables.path("eventos"))
+    return events.flow_metrics(run)
+
+
+def stream_event_dedup(spark, tables_dir, root: str | None = None):
+    run = _run(spark, tables_dir, "stream-dedup", root)
+    events.dedup_within_horizon(run, run.tables.path("eventos"))
+    return events.horizon_report(run, run.tables.path("eventos"))

@@ -85,6 +85,12 @@ class Lakehouse:
         return canonical.canonical_measurements(self.batch_validated, self.events_validated,
                                                 self.cut, self.processed_at)
 
+    @property
+    def ranked_silver(self) -> DataFrame:
+        """``silver`` with merge key and rank."""
+        return canonical.canonical_measurements(self.batch_validated, self.events_validated,
+                                                self.cut, self.processed_at, ranked=True)
+
     @cached_property
     def indicators(self) -> DataFrame:
         return marts.municipality_indicators(self.silver)

@@ -1,56 +1,80 @@
 """The daily lakehouse job: raw loads, canonical table, gate, marts, serving,
 models and monitoring, each task audited under one run id.
 
-Tables live under a storage ``root`` (a shared folder); every write is an
-overwrite of a whole table, of its own partitions, or a versioned publish, so
-rerunning a run id grows nothing.
+Tasks share nothing but the tables under a storage root, which outlives the run.
+A task that fails leaves a FAILED row and no half-written table; what needs it is
+skipped, and the next attempt repeats only these.  Rerunning a run id grows nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from indicalake.functions.text import normalize_state, parse_int_text
-from indicalake.operators import quality
+from indicalake.functions.text import parse_int_text
+from indicalake.operators import ml, quality
+from indicalake.operators.canonical import MERGE_KEY, canonical_measurements
+from indicalake.operators.marts import municipality_indicators, state_summary
 from indicalake.operators.serving import serving_documents
-from indicalake.operators.validation import RAW_FIELDS
+from indicalake.operators.validation import (
+    ISO_INSTANT, RAW_FIELDS, is_json_integer, is_json_number, parse_payload,
+)
 from indicalake.plans.lakehouse import Lakehouse
 from indicalake.sources.schemas import (
-    AUDIT_SCHEMA, CENSUS_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMAS, SILVER_COLUMNS,
-)
-from indicalake.sources.sinks import (
-    Publisher, append_rows, conform_to, overwrite_table, read_table,
+    AUDIT_SCHEMA, CENSUS_SCHEMA, LOAD_STATUS_SCHEMA, QUARANTINE_SCHEMA, SILVER_COLUMNS,
 )
+from indicalake.sources.sinks import append_rows, read_table
+from indicalake.sources.store import TableStore
 from indicalake.sources.tables import RawTables
 
-TASKS = ["setup", "bronze_batch", "bronze_streaming", "silver", "quality", "gold", "serving",
-         "mlflow", "monitoring"]
-DIMENSIONS = {"uf": None, "municipio": None, "meta_brasil": None, "meta_uf": ["sigla_uf"],
-              "meta_municipio": ["sigla_uf"]}
-BRONZE_COLUMNS = ["seq", "arquivo", "linha", *RAW_FIELDS, "_source_file", "_source_system",
-                  "_pipeline_run_id", "_schema_version", "_payload_hash", "_ingestion_timestamp"]
+# What each task needs; monitoring reports on whatever there is.
+TASKS: dict[str, set[str]] = {
+    "setup": set(), "bronze_batch": {"setup"}, "bronze_streaming": {"setup"},
+    "silver": {"bronze_batch", "bronze_streaming"}, "quality": {"silver"}, "gold": {"quality"},
+    "serving": {"gold"}, "mlflow": {"gold"}, "monitoring": set(),
+}
+MARTS = {"indicador_municipio": municipality_indicators, "resumo_uf": state_summary}
+DIMENSIONS = ("uf", "municipio", "meta_brasil", "meta_uf", "meta_municipio")
 RAW_EVENT_COLUMNS = ["seq", "event_id", "event_time", "schema_version", "ano", "sigla_uf",
                      "id_municipio", "rede", "taxa_alfabetizacao", "source", "corrupt", "_raw",
                      "_source_file", "_ingestion_timestamp", "_payload_hash"]
+ATTEMPTS = T.StructType([*AUDIT_SCHEMA.fields, T.StructField("attempt", T.IntegerType())])
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
 
 
 @dataclass
 class Run:
-    """One run of the job: its id, storage root and raw inputs."""
+    """One run of the job: its id and attempt, storage root and raw inputs.
+
+    ``buckets`` splits a new canonical table; a bucket should hold a few GB at most.
+    """
 
     spark: SparkSession
     tables: RawTables
     root: str
     run_id: str
-    statuses: list = field(default_factory=list)
+    attempt: int = 1
+    floor: float = 0.8
+    buckets: int = 64
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    @cached_property
+    def store(self) -> TableStore:
+        return TableStore(self.spark, self.path("tables"))
+
     @property
     def audit_path(self) -> str:
         return self.path("observability", "pipeline_metrics")
@@ -62,19 +86,30 @@ class Run:
     def audit(self, task: str, status: str, started: dt.datetime, rows_read=None,
               rows_written=None, rows_rejected=None, max_event_time=None,
               error: str | None = None) -> None:
-        """Record one task (a rerun of the same run and task replaces its row)."""
-        row = [(self.run_id, task, status, started, dt.datetime.now(dt.timezone.utc),
-                rows_read, rows_written, rows_rejected, max_event_time, "1.0",
-                None if error is None else error[:1000])]
-        append_rows(self.spark.createDataFrame(row, AUDIT_SCHEMA), self.audit_path, AUDIT_SCHEMA,
-                    partition_by=["run_id", "task_name"])
-
-    def audit_rows(self) -> DataFrame:
-        return read_table(self.spark, self.audit_path, AUDIT_SCHEMA).filter(F.col("run_id") == self.run_id)
+        """Record one task (a rerun of the same run, attempt and task replaces its row)."""
+        row = [(self.run_id, task, status, started, now(), rows_read, rows_written, rows_rejected,
+                max_event_time, "1.0", None if error is None else error[:1000], self.attempt)]
+        append_rows(self.spark.createDataFrame(row, ATTEMPTS), self.audit_path, ATTEMPTS,
+                    partition_by=["run_id", "attempt", "task_name"])
 
+    def all_attempts(self) -> DataFrame:
+        return read_table(self.spark, self.audit_path, ATTEMPTS).filter(F.col("run_id") == self.run_id)
 
-def now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
+    def audit_rows(self) -> DataFrame:
+        """This attempt's rows."""
+        return self.all_attempts().filter(F.col("attempt") == self.attempt).select(*AUDIT_SCHEMA.fieldNames())
+
+    @contextmanager
+    def task(self, name: str) -> Iterator[dict]:
+        """Audit what happens inside as one task: SUCCESS with the counts put into
+        the dictionary, or FAILED with the error, which goes on to the caller."""
+        started, counts = now(), {}
+        try:
+            yield counts
+        except Exception as error:
+            self.audit(name, "FAILED", started, **{"rows_written": 0, **counts}, error=str(error))
+            raise
+        self.audit(name, "SUCCESS", started, **counts)
 
 
 # --- raw layer --------------------------------------------------------------------------
@@ -91,33 +126,28 @@ def bronze_assessments(avaliacao: DataFrame, arquivos: DataFrame, run_id: str) -
                     F.current_timestamp().alias("_ingestion_timestamp")))
 
 
-def load_bronze_batch(run: Run) -> DataFrame:
-    """Write the raw assessment table partitioned by year and state, and the
-    register and target tables; one load-status row per source.  A missing
-    optional source is recorded and skipped; any other error fails the task."""
+def load_bronze_batch(run: Run) -> int:
+    """Write the raw assessment table, split by year, and the register and target
+    tables, and one load-status row per source; returns the assessment rows.
+
+    A missing optional source is recorded and skipped; any other error fails the task."""
     t = run.tables
     rows = bronze_assessments(t.avaliacao, t.arquivos, run.run_id)
-    # partition on parsed values so directory names stay well-formed; raw text stays in the rows
-    parts = rows.withColumn("p_ano", parse_int_text("ano")) \
-                .withColumn("p_uf", F.when(normalize_state("sigla_uf").rlike(r"\A[A-Z]{2}\z"),
-                                           normalize_state("sigla_uf")))
-    obs = Observation("bronze_avaliacao")
-    overwrite_table(parts.observe(obs, F.count(F.lit(1)).alias("n")),
-                    run.path("bronze", "avaliacao"), ["p_ano", "p_uf"])
-    statuses = [("avaliacao", "SUCCESS", obs.get["n"], None)]
-    for name, part in DIMENSIONS.items():
+    counts = run.store.publish({"bronze_avaliacao": rows}, run.run_id, part=parse_int_text("ano"))
+    status = [("avaliacao", "SUCCESS", counts["bronze_avaliacao"], None)]
+    for name in DIMENSIONS:
         try:
-            df = t.read(name)
-            o = Observation(f"bronze_{name}")
-            overwrite_table(df.observe(o, F.count(F.lit(1)).alias("n")),
-                            run.path("bronze", name), part)
-            statuses.append((name, "SUCCESS", o.get["n"], None))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            n = run.store.publish({f"bronze_{name}": t.read(name)}, run.run_id)[f"bronze_{name}"]
+            status.append((name, "SUCCESS", n, None))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            statuses.append((name, "NOT_AVAILABLE", 0, str(exc)[:1000]))
-    run.statuses = statuses
-    return read_table(run.spark, run.path("bronze", "avaliacao")).select(*BRONZE_COLUMNS)
+            status.append((name, "NOT_AVAILABLE", 0, str(error)[:1000]))
+    loaded = run.spark.createDataFrame(status, "fonte string, status string, linhas long, erro string")
+    append_rows(loaded.select("*", F.lit(run.run_id).alias("run_id"), F.lit("tabela").alias("tipo"),
+                              F.lit(0).alias("corrompidas")),
+                run.path("observability", "load_status"), LOAD_STATUS_SCHEMA, ["run_id"])
+    return counts["bronze_avaliacao"]
 
 
 def raw_events(eventos: DataFrame) -> DataFrame:
@@ -126,9 +156,6 @@ def raw_events(eventos: DataFrame) -> DataFrame:
     A field of the wrong JSON type (or a JSON null, or missing) is NULL; a
     line that is not a JSON object is flagged ``corrupt``.
     """
-    from indicalake.operators.validation import (
-        ISO_INSTANT, is_json_integer, is_json_number, parse_payload,
-    )
     p = parse_payload(eventos)
 
     def get(k, typ):
@@ -179,174 +206,135 @@ def write_quarantine(run: Run, lh: Lakehouse) -> None:
                 partition_by=["run_id", "task_name"])
 
 
-def build_silver(run: Run, lh: Lakehouse) -> dict:
-    """Write the canonical table (whole overwrite) and quarantine rejected rows.
+def build_silver(run: Run, counts: dict) -> None:
+    """Replace the canonical table and quarantine rejected rows.
 
     Input, rejected and written counts and the newest event time are
     observed during the writes instead of by rereading.
     """
-    started = now()
+    lh = Lakehouse.from_tables(run.tables)
     write_quarantine(run, lh)
-    obs_in = Observation("silver_in")
-    b = lh.batch_validated.observe(obs_in, F.count(F.lit(1)).alias("n"),
-                                   F.count_if(~F.col("valido")).alias("bad"))
-    obs_ev = Observation("silver_events")
-    ev = None
-    if lh.events_validated is not None:
-        ev = lh.events_validated.observe(obs_ev, F.count(F.lit(1)).alias("n"),
-                                         F.count_if(~F.col("valido")).alias("bad"))
-    from indicalake.operators.canonical import canonical_measurements
-    silver = canonical_measurements(b, ev, lh.cut)
-    obs_out = Observation("silver_out")
-    overwrite_table(silver.observe(obs_out, F.count(F.lit(1)).alias("n"),
-                                   F.max("event_time").alias("max_event_time")),
-                    run.path("silver", "medicoes_alfabetizacao"))
-    read = obs_in.get["n"] + (obs_ev.get["n"] if ev is not None else 0)
-    rejected = obs_in.get["bad"] + (obs_ev.get["bad"] if ev is not None else 0)
-    counts = dict(rows_read=read, rows_written=obs_out.get["n"], rows_rejected=rejected,
-                  max_event_time=obs_out.get["max_event_time"])
-    run.audit("silver", "SUCCESS", started, **counts)
-    return counts
+
+    def observed(validated: DataFrame) -> tuple[DataFrame, Observation]:
+        seen = Observation()
+        return validated.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(~F.col("valido")).alias("bad")), seen
+
+    batch, batch_seen = observed(lh.batch_validated)
+    events, events_seen = observed(lh.events_validated)
+    newest = Observation()
+    silver = canonical_measurements(batch, events, lh.cut, ranked=True).observe(
+        newest, F.max("event_time").alias("max_event_time"))
+    written = run.store.publish({"silver": silver}, run.run_id, key=[MERGE_KEY], buckets=run.buckets)
+    counts |= {"rows_read": batch_seen.get["n"] + events_seen.get["n"], "rows_written": written["silver"],
+               "rows_rejected": batch_seen.get["bad"] + events_seen.get["bad"],
+               "max_event_time": newest.get["max_event_time"]}
 
 
 def silver_table(run: Run) -> DataFrame:
-    return read_table(run.spark, run.path("silver", "medicoes_alfabetizacao")).select(*SILVER_COLUMNS)
-
-
-# --- gold -------------------------------------------------------------------------------
-
-def gate_and_publish(run: Run, silver: DataFrame, floor: float = 0.8) -> tuple[bool, dict]:
-    """Run the gate; publish both marts only when it passes.  Returns the outcome
-    and the row count each mart holds afterwards (previous publication kept
-    on failure, 0 when there was none)."""
-    from indicalake.operators.marts import municipality_indicators, state_summary
-    t, started = run.tables, now()
-    report = quality.blocking_checks(silver, t.uf, t.municipio, floor)
-    error = None
-    try:
-        quality.enforce_gate(report)
-    except quality.QualityGateError as exc:
-        error = str(exc)
-    passed = error is None
-    pub = Publisher(run.spark, run.path("gold"))
-    counts = {}
-    if passed:
-        marts = {"indicador_municipio": municipality_indicators(silver),
-                 "resumo_uf": state_summary(silver)}
-        pub.publish(marts, run.run_id)
-    for name in ("indicador_municipio", "resumo_uf"):
-        df = pub.read(name)
-        counts[name] = 0 if df is None else df.count()
-    run.audit("gold", "SUCCESS" if passed else "FAILED", started, error=error,
-              rows_written=sum(counts.values()) if passed else 0)
-    return passed, counts
-
-
-def published(run: Run, mart: str) -> DataFrame | None:
-    return Publisher(run.spark, run.path("gold")).read(mart)
-
-
-# --- monitoring -------------------------------------------------------------------------
-
-def census(run: Run, tables: dict[str, str | None]) -> DataFrame:
+    return run.store.read("silver").select(*SILVER_COLUMNS)
+
+
+# --- the other tasks --------------------------------------------------------------------
+
+def load_batch(run: Run, counts: dict) -> None:
+    n = load_bronze_batch(run)
+    counts |= {"rows_read": n, "rows_written": n, "rows_rejected": 0}
+
+
+def load_events(run: Run, counts: dict) -> None:
+    n = run.store.publish({"bronze_eventos": raw_events(run.tables.eventos)}, run.run_id)["bronze_eventos"]
+    counts |= {"rows_read": n, "rows_written": n, "rows_rejected": 0}
+
+
+def check_quality(run: Run, counts: dict) -> None:
+    """Evaluate every blocking check, keep the report, then fail naming those that did not pass."""
+    silver = silver_table(run)
+    counts |= {"rows_read": silver.count(), "rows_written": 0, "rows_rejected": 0}
+    report = quality.blocking_checks(silver, run.tables.uf, run.tables.municipio, run.floor)
+    run.store.publish({"quality_report": report}, run.run_id)
+    quality.enforce_gate(run.store.read("quality_report"))
+
+
+def publish_marts(run: Run, counts: dict) -> None:
+    silver = silver_table(run)
+    written = run.store.publish({name: mart(silver) for name, mart in MARTS.items()}, run.run_id)
+    counts |= {"rows_read": silver.count(), "rows_written": sum(written.values()), "rows_rejected": 0}
+
+
+def build_documents(run: Run, counts: dict) -> None:
+    documents = serving_documents(run.store.read("indicador_municipio"))
+    n = run.store.publish({"documentos": documents}, run.run_id)["documentos"]
+    conflicts = run.store.read("documentos").filter("conflito").count()
+    counts |= {"rows_read": n, "rows_written": n - conflicts, "rows_rejected": conflicts}
+
+
+def compare_models(run: Run, counts: dict) -> None:
+    features = ml.feature_table(run.store.read("indicador_municipio"), run.tables.municipio, run.tables.uf)
+    run.store.publish({"modelos": ml.compare_models(features)}, run.run_id)
+    compared = run.store.read("modelos").first()
+    counts |= {"rows_read": compared["linhas_treino"] + compared["linhas_teste"], "rows_written": 2, "rows_rejected": 0}
+
+
+def census(run: Run) -> DataFrame:
     """One audit row per table: its row count, or NOT_AVAILABLE with the error."""
+    raw = {name: run.tables.read for name in (*DIMENSIONS, "arquivos", "avaliacao", "eventos")}
+    kept = {name: run.store.read for name in ("bronze_avaliacao", "bronze_eventos", "silver", *MARTS)}
     counts = []
-    for name, path in tables.items():
+    for name, read in (raw | kept).items():
         try:
-            df = run.tables.read(name) if path is None else run.spark.read.parquet(path)
-            counts.append((name, df.count(), "SUCCESS", None))
+            table = read(name)
+            if table is None:
+                raise LookupError(f"table {name} was never written")
+            counts.append((name, table.count(), "SUCCESS", None))
         except Exception as exc:  # a table that cannot be read is a finding, not a failure
             counts.append((name, 0, "NOT_AVAILABLE", str(exc)[:1000]))
     counted = run.spark.createDataFrame(
         counts, "table_name string, row_count long, status string, error_message string")
     rows = counted.select(F.lit(run.run_id).alias("run_id"), F.lit("monitoring").alias("task_name"), "*")
-    append_rows(rows, run.path("observability", "table_census"), CENSUS_SCHEMA,
-                partition_by=["run_id", "task_name"])
-    return (read_table(run.spark, run.path("observability", "table_census"), CENSUS_SCHEMA)
+    path = run.path("observability", "table_census")
+    append_rows(rows, path, CENSUS_SCHEMA, partition_by=["run_id", "task_name"])
+    return (read_table(run.spark, path, CENSUS_SCHEMA)
             .filter(F.col("run_id") == run.run_id).select(*CENSUS_SCHEMA.fieldNames()))
 
 
-def census_targets(run: Run) -> dict[str, str | None]:
-    raw = {n: None for n in ["uf", "municipio", "meta_brasil", "meta_uf", "meta_municipio",
-                             "arquivos", "avaliacao", "eventos"]}
-    gold = Publisher(run.spark, run.path("gold"))
-
-    def mart_path(name):
-        v = gold.current_version(name)
-        return run.path("gold", name, f"version={v}") if v else run.path("gold", name, "missing")
+def monitor(run: Run, counts: dict) -> None:
+    n = census(run).count()
+    counts |= {"rows_read": n, "rows_written": n, "rows_rejected": 0}
 
-    return {**raw, "bronze_avaliacao": run.path("bronze", "avaliacao"),
-            "bronze_eventos": run.path("bronze", "eventos"),
-            "silver": run.path("silver", "medicoes_alfabetizacao"),
-            "indicador_municipio": mart_path("indicador_municipio"),
-            "resumo_uf": mart_path("resumo_uf")}
 
+WORK: dict[str, Callable[[Run, dict], None]] = {
+    "setup": lambda run, counts: None, "bronze_batch": load_batch, "bronze_streaming": load_events,
+    "silver": build_silver, "quality": check_quality, "gold": publish_marts, "serving": build_documents,
+    "mlflow": compare_models, "monitoring": monitor,
+}
 
-# --- the whole job ----------------------------------------------------------------------
 
-def run_daily_job(run: Run, floor: float = 0.8) -> DataFrame:
-    """Run every task in order, auditing each one; returns the run's audit rows."""
-    spark, t = run.spark, run.tables
-    run.audit("setup", "SUCCESS", now())
+def run_tasks(run: Run, tasks: list[str] | None = None, work: dict[str, Callable[[Run, dict], None]] = WORK) -> DataFrame:
+    """Run ``tasks`` (all by default) in order and return this attempt's audit rows.
 
-    started = now()
-    load_bronze_batch(run)
-    n_batch = [s for s in run.statuses if s[0] == "avaliacao"][0][2]
-    run.audit("bronze_batch", "SUCCESS", started, n_batch, n_batch, 0)
-
-    started = now()
-    obs = Observation("bronze_eventos")
-    overwrite_table(raw_events(t.eventos).observe(obs, F.count(F.lit(1)).alias("n")),
-                    run.path("bronze", "eventos"))
-    n_ev = obs.get["n"]
-    run.audit("bronze_streaming", "SUCCESS", started, n_ev, n_ev, 0)
-
-    lh = Lakehouse.from_tables(t)
-    counts = build_silver(run, lh)
-    silver = silver_table(run)
-    n_silver = counts["rows_written"]
-
-    started = now()
-    from indicalake.operators.marts import municipality_indicators, state_summary
-    report = quality.blocking_checks(silver, t.uf, t.municipio, floor)
-    try:
-        quality.enforce_gate(report)
-        passed, error = True, None
-    except quality.QualityGateError as exc:
-        passed, error = False, str(exc)
-    run.audit("quality", "SUCCESS" if passed else "FAILED", started, n_silver, 0, 0, error=error)
-
-    if not passed:
-        for task in ("gold", "serving", "mlflow"):
+    Tasks that an earlier attempt finished are not repeated, except monitoring.  A
+    task is skipped if one that it needs failed or was skipped.  A failed gate is a
+    result; any other error is raised once all tasks have had their turn.
+    """
+    tasks, error = tasks or list(TASKS), None
+    done = set()
+    if run.attempt > 1:
+        earlier = run.all_attempts().filter((F.col("attempt") < run.attempt) & (F.col("status") == "SUCCESS"))
+        done = {r[0] for r in earlier.select("task_name").distinct().collect()}
+    for task in tasks:
+        if task in done and task != "monitoring":
+            continue
+        if TASKS[task] & set(tasks) - done:
             run.audit(task, "SKIPPED", now())
-    else:
-        started = now()
-        pub = Publisher(spark, run.path("gold"))
-        pub.publish({"indicador_municipio": municipality_indicators(silver),
-                     "resumo_uf": state_summary(silver)}, run.run_id)
-        mart, summary = published(run, "indicador_municipio"), published(run, "resumo_uf")
-        n_mart, n_summary = mart.count(), summary.count()
-        run.audit("gold", "SUCCESS", started, n_silver, n_mart + n_summary, 0)
-
-        started = now()
-        docs = serving_documents(mart)
-        overwrite_table(docs, run.path("serving", "documentos"))
-        d = read_table(spark, run.path("serving", "documentos")).agg(
-            F.count_if(~F.col("conflito")).alias("ok"), F.count_if("conflito").alias("bad")).first()
-        run.audit("serving", "SUCCESS", started, n_mart, d["ok"], d["bad"])
-
-        started = now()
-        from indicalake.plans import jobs
-        cmp = jobs.model_comparison(spark, t.root).first()
-        run.audit("mlflow", "SUCCESS", started, cmp["linhas_treino"] + cmp["linhas_teste"], 2, 0)
-
-    started = now()
-    rows = census(run, census_targets(run))
-    n_tables = rows.count()
-    run.audit("monitoring", "SUCCESS", started, n_tables, n_tables, 0)
+            continue
+        try:
+            with run.task(task) as counts:
+                work[task](run, counts)
+            done.add(task)
+        except quality.QualityGateError:
+            pass  # audited with the names of the failed checks
+        except Exception as exc:
+            error = error or exc
+    if error:
+        raise error
     return run.audit_rows()
-
-
-__all__ = ["Run", "run_daily_job", "load_bronze_batch", "build_silver", "gate_and_publish",
-           "census", "census_targets", "quarantine_rows", "raw_events", "bronze_assessments",
-           "conform_to", "RAW_SCHEMAS", "RAW_EVENT_COLUMNS"]

@@ -1,10 +1,7 @@
-"""Table writes on plain Parquet: overwrite, partition replace, append and
-atomic publication through an append-only version log."""
+"""Table writes on plain Parquet: overwrite, partition replace and append."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,47 +49,11 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable Parquet table exists at ``path`` (resolving its schema only)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return False
     try:
         spark.read.parquet(path).schema
         return True
     except AnalysisException:
         return False
-
-
-class Publisher:
-    """Versioned publication of marts under ``root``.
-
-    Each publication writes every mart to a fresh version folder, then
-    appends one log commit naming all of them, so readers switch to the new
-    marts together or not at all; earlier versions stay readable.
-    """
-
-    LOG_SCHEMA = T.StructType([T.StructField("mart", T.StringType()),
-                               T.StructField("version", T.StringType()),
-                               T.StructField("run_id", T.StringType()),
-                               T.StructField("published_at", T.TimestampType())])
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.log_path = f"{self.root}/_publications"
-
-    def publish(self, marts: dict[str, DataFrame], run_id: str) -> str:
-        version = uuid.uuid4().hex
-        for name, df in marts.items():
-            overwrite_table(df, f"{self.root}/{name}/version={version}")
-        entries = self.spark.createDataFrame(
-            [(name, version, run_id) for name in marts], "mart string, version string, run_id string"
-        ).withColumn("published_at", F.current_timestamp())
-        entries.coalesce(1).write.mode("append").parquet(self.log_path)
-        return version
-
-    def current_version(self, mart: str) -> str | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        log = read_table(self.spark, self.log_path, self.LOG_SCHEMA).filter(F.col("mart") == mart)
-        row = log.agg(F.max_by("version", "published_at")).first()
-        return row[0] if row else None
-
-    def read(self, mart: str) -> DataFrame | None:
-        v = self.current_version(mart)
-        return None if v is None else self.spark.read.parquet(f"{self.root}/{mart}/version={v}")
