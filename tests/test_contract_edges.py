@@ -33,13 +33,16 @@ def test_audit_keeps_run_ids_as_text_and_replaces_reruns(spark):
 
 
 def test_census_marks_unreadable_tables(spark, tmp_path):
-    (tmp_path / "broken.parquet").write_bytes(b"not a table")  # corrupt on purpose
-    good = f"{new_workspace(spark, 'census')}/good"
-    spark.range(5).write.parquet(good)
+    (tmp_path / "uf.parquet").write_bytes(b"not a table")  # corrupt on purpose
+    spark.range(5).selectExpr("CAST(id AS int) AS ano", "0.5D AS meta").write.parquet(f"{tmp_path}/meta_brasil.parquet")
     run = Run(spark, RawTables(spark, str(tmp_path)), new_workspace(spark, "census"), "008")
-    found = census(run, {"good": good, "broken": str(tmp_path / "broken.parquet"), "missing": str(tmp_path / "none")})
-    assert {r.table_name: (r.row_count, r.status) for r in found.collect()} == {
-        "good": (5, "SUCCESS"), "broken": (0, "NOT_AVAILABLE"), "missing": (0, "NOT_AVAILABLE")}
+    run.store.publish({"silver": spark.range(7), "resumo_uf": spark.range(0)}, "008")
+    found = {r.table_name: r for r in census(run).collect()}
+    readable = {"meta_brasil": 5, "silver": 7, "resumo_uf": 0}
+    assert len(found) == 13
+    for name, r in found.items():
+        assert (r.row_count, r.status) == ((readable[name], "SUCCESS") if name in readable else (0, "NOT_AVAILABLE"))
+        assert (r.error_message is None) == (name in readable)
 
 
 def test_dependent_features_are_an_error(spark):
