@@ -47,7 +47,8 @@ def daily_volume_check(lags: DataFrame, history: int = 7, threshold: float = 0.3
     """Accepted events per UTC arrival day (empty days included) against the
     mean of the previous days.  The calendar has one row per day, so the
     unpartitioned window runs over a few thousand rows at most."""
-    daily = lags.groupBy(F.to_date("chegada").alias("dia")).agg(F.count(F.lit(1)).alias("eventos"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("chegada") / 86_400_000_000).cast("int"))
+    daily = lags.groupBy(day.alias("dia")).agg(F.count(F.lit(1)).alias("eventos"))
     span = daily.agg(F.min("dia").alias("a"), F.max("dia").alias("b"))
     days = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 DAY"))).alias("dia"))
     cal = days.join(daily, "dia", "left").select(

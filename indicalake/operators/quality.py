@@ -169,7 +169,7 @@ def profile(df: DataFrame, columns: list[str], numeric: list[str],
 def as_text(c: Column, dtype: str) -> Column:
     """Value as text: plain decimals, 'true'/'false', ISO-8601 UTC with microseconds."""
     if dtype == "timestamp":
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return c.cast("string")
 
 
@@ -225,7 +225,7 @@ def state_coverage(silver: DataFrame, municipio: DataFrame, uf: DataFrame) -> Da
     sizes = municipio.groupBy("sigla_uf").agg(F.count(F.lit(1)).alias("municipios"))
     years = silver.select("ano").distinct()
     # the (year, state) grid is tiny: distinct years times the 27 states
-    grid = years.join(F.broadcast(uf.select("sigla_uf")), how="inner", on=F.lit(True))
+    grid = years.join(uf.select("sigla_uf"), how="inner", on=F.lit(True))
     out = (grid.join(sizes, "sigla_uf", "left").join(covered, ["ano", "sigla_uf"], "left")
            .select("ano", "sigla_uf",
                    F.coalesce("municipios", F.lit(0)).cast("long").alias("municipios"),
