@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicalake.operators.canonical import first_deliveries
+from indicalake.operators.stats import exact_percentiles
 from indicalake.operators.validation import (
     is_json_integer, is_json_number, parse_payload,
 )
+from indicalake.session import materialize
 from indicalake.sources.schemas import EVENT_FIELDS
 
 FIELD_KINDS = {"ano": "integer", "rede": "integer", "taxa_alfabetizacao": "number"}
@@ -24,7 +26,8 @@ def event_lag(event_validation: DataFrame, sla_seconds: float = 3600.0) -> DataF
 
 
 def event_lag_summary(lags: DataFrame) -> DataFrame:
-    from indicalake.operators.stats import exact_percentiles
+    """Per source: events, mean, greatest and 95th-percentile delay, and events beyond the agreed delay."""
+    lags = materialize(lags.select("source", "atraso_segundos", "atrasado"))
     base = (lags.groupBy("source")
             .agg(F.count(F.lit(1)).alias("eventos"),
                  F.avg("atraso_segundos").alias("atraso_medio"),

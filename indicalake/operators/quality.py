@@ -6,11 +6,14 @@ canonical table answers all column checks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicalake.functions.text import TWO_CAPITALS
 from indicalake.operators.dims import key_set
+from indicalake.session import materialize
 
 SEVEN_DIGITS = r"\A[0-9]{7}\z"
 REPORT_COLUMNS = ["check_name", "violations", "passed"]
@@ -127,15 +130,18 @@ def rejection_summary(validated: DataFrame, origem: str, threshold: float = 0.05
             .withColumn("alerta", F.coalesce(F.col("fracao") > threshold, F.lit(False))))
 
 
-def profile(df: DataFrame, columns: list[str], numeric: list[str],
+def profile(df: DataFrame, columns: list[str], numeric: list[str], identifiers: Sequence[str] = (),
             approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: NULLs, distinct non-NULL values, min, max (as text) and mean.
 
     Min, max, NULLs and means come from one aggregation over typed columns.
-    Exact distinct counts come from one shuffle of (column, value) pairs,
-    aggregated partially first, instead of one distinct aggregate per column;
-    the approximate form uses HyperLogLog++ in the same single pass.
+    Exact distinct counts come from (column, value) pairs, of which each task
+    passes on the distinct ones.  That would be nearly every row for
+    ``identifiers``, so these columns are read and counted by themselves.  The
+    approximate form uses HyperLogLog++ in the same single pass.
     """
+    if not approximate:
+        df = materialize(df.select(*columns))
     types = dict(df.dtypes)
     aggs = []
     for c in columns:
@@ -157,10 +163,12 @@ def profile(df: DataFrame, columns: list[str], numeric: list[str],
                          .alias("p")).select("p.*")
     if approximate:
         return stacked.select("coluna", "nulos", "distintos", "minimo", "maximo", "media")
-    pairs = df.select(F.explode(F.array(*[
+    pairs = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("coluna"), as_text(F.col(c), types[c]).alias("v"))
-        for c in columns])).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    distinct = pairs.distinct().groupBy("coluna").agg(F.count(F.lit(1)).alias("distintos"))
+        for c in columns if c not in identifiers]))).distinct()
+    distinct = pairs.groupBy("coluna").agg(F.count("v").alias("distintos"))
+    for c in identifiers:
+        distinct = distinct.unionByName(df.agg(F.count_distinct(c).alias("distintos")).withColumn("coluna", F.lit(c)))
     return (stacked.join(distinct, "coluna", "left")
             .select("coluna", "nulos", F.coalesce("distintos", F.lit(0)).alias("distintos"),
                     "minimo", "maximo", "media"))
@@ -263,8 +271,8 @@ def dimension_key_check(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataF
 def duplicate_report(batch_validated: DataFrame, events_validated: DataFrame | None) -> DataFrame:
     """Valid rows, distinct keys, duplicates dropped and byte-identical repeats per source.
 
-    Keys and raw contents are tagged and de-duplicated in one partially
-    aggregated shuffle per source instead of two distinct aggregates.
+    Keys and digests of the raw contents are tagged and de-duplicated in one
+    partially aggregated shuffle per source instead of two distinct aggregates.
     """
     from indicalake.operators.validation import RAW_FIELDS
     b = batch_validated.filter("valido")
@@ -278,7 +286,7 @@ def duplicate_report(batch_validated: DataFrame, events_validated: DataFrame | N
     for origem, df, key, raw in parts:
         tagged = df.select(F.explode(F.array(
             F.struct(F.lit("k").alias("t"), key.alias("v")),
-            F.struct(F.lit("r").alias("t"), raw.alias("v")),
+            F.struct(F.lit("r").alias("t"), F.md5(raw).alias("v")),
             F.struct(F.lit("n").alias("t"), F.lit(None).cast("string").alias("v")))).alias("x"))
         counts = (tagged.groupBy("x.t", "x.v").agg(F.count(F.lit(1)).alias("c"))
                   .agg(F.coalesce(F.sum(F.when(F.col("t") == "n", F.col("c"))), F.lit(0)).alias("validas"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.operators.stats import exact_percentiles
+from indicalake.operators.stats import exact_percentiles, greatest_before, mean_of_previous, time_slices
+from indicalake.session import materialize
 
 def seconds_between(later: str, earlier: str):
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / 1e6
@@ -17,10 +18,8 @@ def distinct_runs(execucoes: DataFrame) -> DataFrame:
 def volume_check(runs: DataFrame, history: int = 7, threshold: float = 0.3) -> DataFrame:
     """Rows read by each successful run against the mean of the task's previous runs."""
     ok = runs.filter((F.col("status") == "SUCCESS") & F.col("rows_read").isNotNull())
-    w = (Window.partitionBy("task_name").orderBy("started_at", "run_id")
-         .rowsBetween(-history, -1))
-    out = ok.select("run_id", "task_name", "started_at", "rows_read",
-                    F.avg("rows_read").over(w).alias("media_recente"))
+    sliced = time_slices(ok.select("run_id", "task_name", "started_at", "rows_read"), ["task_name"], "started_at")
+    out = mean_of_previous(sliced, ["task_name"], ["started_at", "run_id"], "rows_read", history)
     var = F.when(F.col("media_recente") != 0, F.col("rows_read") / F.col("media_recente") - 1)
     return (out.withColumn("variacao", var)
             .withColumn("alerta", F.when(F.col("variacao") < -threshold, "drop")
@@ -29,6 +28,7 @@ def volume_check(runs: DataFrame, history: int = 7, threshold: float = 0.3) -> D
 def operational_alerts(runs: DataFrame, rejection: float = 0.05, lag_hours: float = 1.0,
                        stale_hours: float = 24.0, drop: float = 0.3) -> DataFrame:
     """The six operational alerts, one row per alert fired with its measure."""
+    runs = materialize(runs)  # every alert reads them
     def alert(df, name, valor):
         return df.select("run_id", "task_name", F.lit(name).alias("alerta"),
                          valor.cast("double").alias("valor"))
@@ -48,11 +48,8 @@ def operational_alerts(runs: DataFrame, rejection: float = 0.05, lag_hours: floa
     lag = seconds_between("finished_at", "max_event_time") / 3600.0
     lagging = alert(runs.filter(ok & (F.col("task_name") == "bronze_streaming")
                                 & (lag > lag_hours)), "event_lag", lag)
-    gold = runs.filter(F.col("task_name") == "gold")
-    w = (Window.partitionBy("task_name").orderBy(F.unix_micros("started_at"))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    last_ok = F.max(F.when(ok, F.unix_micros("finished_at"))).over(w)
-    gold = gold.select("*", last_ok.alias("_last_ok"))
+    gold = greatest_before(time_slices(runs.filter(F.col("task_name") == "gold"), [], "started_at"), "started_at",
+                           F.when(ok, F.unix_micros("finished_at")), "_last_ok")
     age = (F.unix_micros("started_at") - F.col("_last_ok")) / 3.6e9
     stale = alert(gold.filter(age > stale_hours), "stale_gold", age)
     return (failures.unionByName(empty).unionByName(rejected).unionByName(drops)
@@ -69,8 +66,8 @@ def slo_report(runs: DataFrame, min_success: float = 0.99, max_p95_seconds: floa
                  F.count_if(F.col("status") == "FAILED").alias("_failed"),
                  F.sum(F.when(both, F.col("rows_rejected"))).alias("_rej"),
                  F.sum(F.when(both, F.col("rows_read"))).alias("_read")))
-    durations = runs.filter(ok & F.col("finished_at").isNotNull()).select(
-        "task_name", seconds_between("finished_at", "started_at").alias("d"))
+    durations = materialize(runs.filter(ok & F.col("finished_at").isNotNull()).select(
+        "task_name", seconds_between("finished_at", "started_at").alias("d")))
     p95 = exact_percentiles(durations, ["task_name"], "d", {"duracao_p95": 0.95})
     out = base.join(p95, "task_name", "left").select(
         "task_name", "execucoes",

@@ -165,7 +165,7 @@ def stable_sample(spark, tables_dir, fraction: float = 0.01):
 # --- quality reports ------------------------------------------------------------------
 
 def column_profile(spark, tables_dir):
-    return quality.profile(lakehouse(spark, tables_dir)[1].silver, PROFILED, NUMERIC)
+    return quality.profile(lakehouse(spark, tables_dir)[1].silver, PROFILED, NUMERIC, ["record_id", "event_id"])
 
 
 def approx_column_profile(spark, tables_dir):
