@@ -105,3 +105,35 @@ def rate_anomalies(mart: DataFrame, min_history: int = 3, z_limit: float = 3.0)
     return (hist.filter(F.col("historico") >= min_history)
             .withColumn("z", z)
             .withColumn("anomalia", F.coalesce(F.abs(F.col("z")) > z_limit, F.lit(False))))
+
+
+def batch_event_agreement(silver: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The official rate beside the mean rate of events, for indicators that have both.
+
+    The municipal mart blends the two into one mean; a large difference here shows
+    where that mean hides a disagreement.
+    """
+    rate, official = F.col("taxa_alfabetizacao"), F.col("event_id").isNull()
+    both = (silver.filter(rate.isNotNull()).groupBy(*MART_KEY)
+            .agg(F.max(F.when(official, rate)).alias("taxa_batch"), F.avg(F.when(~official, rate)).alias("taxa_evento"),
+                 F.count_if(~official).alias("eventos"))
+            .filter(F.col("taxa_batch").isNotNull() & (F.col("eventos") > 0)))
+    apart = F.col("taxa_evento") - F.col("taxa_batch")
+    return both.withColumn("diferenca", F.when(F.abs(apart) < tolerance, 0.0).otherwise(apart))
+
+
+def network_mix(silver: DataFrame) -> DataFrame:
+    """Per year and state, the share of rows and of municipalities by school network and origin.
+
+    Rows are first counted by municipality, so both levels add up small counts.
+    """
+    place = ["ano", "sigla_uf"]
+    origin = F.when(F.col("event_id").isNull(), "batch").otherwise("evento")
+    counts = (silver.groupBy(*place, "rede", origin.alias("origem"), "id_municipio")
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    parts = counts.groupBy(*place, "rede", "origem").agg(F.sum("_rows").alias("linhas"), F.count("id_municipio").alias("municipios"))
+    whole = (counts.groupBy(*place, "id_municipio").agg(F.sum("_rows").alias("_rows"))
+             .groupBy(*place).agg(F.sum("_rows").alias("_all_rows"), F.count("id_municipio").alias("_all_cities")))
+    return parts.join(whole, place).select(
+        *place, "rede", "origem", "linhas", "municipios", (F.col("linhas") / F.col("_all_rows")).alias("fracao_linhas"),
+        F.try_divide("municipios", "_all_cities").alias("fracao_municipios"))

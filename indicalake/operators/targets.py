@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -90,3 +90,21 @@ def state_target_attainment(results: DataFrame) -> DataFrame:
                  F.count("atingiu").alias("com_meta"),
                  F.count_if(F.col("atingiu")).alias("atingiram"))
             .withColumn("fracao", F.try_divide(F.col("atingiram").cast("double"), F.col("com_meta"))))
+
+
+def gap_trend(results: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Each year's gap to the target beside the latest earlier known one.
+
+    ``fechando`` is true where the earlier year fell short and the gap has since
+    risen, and NULL where either gap is unknown.
+    """
+    earlier = (Window.partitionBy("sigla_uf", "id_municipio").orderBy("ano")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    known = F.when(F.col("gap").isNotNull(), F.struct("ano", "gap"))
+    change = F.col("gap") - F.col("gap_anterior")
+    return (results.select("ano", "sigla_uf", "id_municipio", "gap", F.last(known, ignorenulls=True).over(earlier).alias("_e"))
+            .select("ano", "sigla_uf", "id_municipio", "gap", F.col("_e.ano").alias("ano_anterior"),
+                    F.col("_e.gap").alias("gap_anterior"))
+            .withColumn("variacao", F.when(F.abs(change) < tolerance, 0.0).otherwise(change))
+            .withColumn("fechando", F.when(F.col("variacao").isNotNull(),
+                                           (F.col("gap_anterior") < 0) & (F.col("variacao") > 0))))

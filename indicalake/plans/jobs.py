@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicalake.operators import events as ev_ops
 from indicalake.operators import files as file_ops
-from indicalake.operators import marts, ml, quality, revisions, runs, serving, targets
+from indicalake.operators import lineage, marts, ml, quality, revisions, runs, serving, targets
 from indicalake.operators.canonical import BUSINESS_KEY, MERGE_KEY, MERGE_RANK, canonical_events
 from indicalake.operators.replay import replay_percent_rates
 from indicalake.plans.lakehouse import Lakehouse
@@ -110,6 +110,21 @@ def state_target_attainment(spark, tables_dir, rede: int = 0):
     return targets.state_target_attainment(target_vs_result(spark, tables_dir, rede))
 
 
+def target_gap_trend(spark, tables_dir, rede: int = 0):
+    """Whether each municipality's shortfall against its target is closing."""
+    return targets.gap_trend(target_vs_result(spark, tables_dir, rede))
+
+
+def batch_event_agreement(spark, tables_dir):
+    """Official rates beside those that events report for the same indicator."""
+    return marts.batch_event_agreement(lakehouse(spark, tables_dir)[1].silver)
+
+
+def network_mix(spark, tables_dir):
+    """How each state's measurements divide among school networks and origins."""
+    return marts.network_mix(lakehouse(spark, tables_dir)[1].silver)
+
+
 def rate_trend(spark, tables_dir):
     return marts.rate_trend(lakehouse(spark, tables_dir)[1].indicators)
 
@@ -261,6 +276,12 @@ def file_impact(spark, tables_dir):
     return revisions.file_impact(lh.batch_validated, canonical_events(lh.events_validated), t.arquivos)
 
 
+def record_lineage(spark, tables_dir):
+    """What became of every received assessment row and event."""
+    lh = lakehouse(spark, tables_dir)[1]
+    return lineage.record_lineage(lh.batch_validated, lh.event_validation)
+
+
 # --- events ---------------------------------------------------------------------------
 
 def event_lag(spark, tables_dir):

@@ -9,7 +9,8 @@ from indicalake.operators import marts, quality, targets
 from indicalake.operators.runs import operational_alerts, slo_report
 from indicalake.sources.schemas import SILVER_COLUMNS
 
-RATES = "ano int, sigla_uf string, id_municipio string, rede int, taxa_alfabetizacao_media double"
+CITY = "ano int, sigla_uf string, id_municipio string, rede int"
+RATES = f"{CITY}, taxa_alfabetizacao_media double"
 NOON = dt.datetime(2025, 3, 1, 12)
 
 
@@ -55,6 +56,29 @@ def test_the_most_specific_target_counts(spark):
     assert reached == {2023: (2, 2, 1, 0.5), 2024: (1, 1, 1, 1.0), 2025: (1, 0, 0, None)}
 
 
+def test_gap_trend_skips_unknown_years(spark):
+    gaps = [(2019, -0.2), (2020, None), (2021, -0.1), (2022, 0.1), (2023, 0.2), (2024, 0.2 + 1e-12)]
+    df = spark.createDataFrame([(y, "SP", "a", g) for y, g in gaps], "ano int, sigla_uf string, id_municipio string, gap double")
+    got = {r.ano: (r.ano_anterior, r.variacao, r.fechando) for r in targets.gap_trend(df).collect()}
+    assert got == {2019: (None, None, None), 2020: (2019, None, None), 2021: (2019, pytest.approx(0.1), True),
+                   2022: (2021, pytest.approx(0.2), True), 2023: (2022, pytest.approx(0.1), False), 2024: (2023, 0.0, False)}
+
+
+def test_agreement_needs_both_kinds_of_rate(spark):
+    rows = [("a", None, 0.5), ("a", "e1", 0.7), ("a", "e2", 0.9), ("a", "e3", None), ("b", None, 0.5), ("b", "e4", None),
+            ("c", "e5", 0.5), ("d", None, 0.3), ("d", "e6", 0.3)]
+    silver = spark.createDataFrame([(2023, "SP", city, 0, e, x) for city, e, x in rows], f"{CITY}, event_id string, taxa_alfabetizacao double")
+    got = {r.id_municipio: (r.taxa_batch, r.taxa_evento, r.eventos, r.diferenca) for r in marts.batch_event_agreement(silver).collect()}
+    assert got == {"a": (0.5, pytest.approx(0.8), 2, pytest.approx(0.3)), "d": (0.3, 0.3, 1, 0.0)}
+
+
+def test_mix_of_networks_and_origins(spark):
+    rows = [("a", 2, None), ("a", 2, "e1"), ("a", 3, None), ("b", 2, None)]
+    silver = spark.createDataFrame([(2023, "SP", city, rede, e) for city, rede, e in rows], f"{CITY}, event_id string")
+    got = {tuple(r)[2:] for r in marts.network_mix(silver).collect()}
+    assert got == {(2, "batch", 2, 2, 0.5, 1.0), (2, "evento", 1, 1, 0.25, 0.5), (3, "batch", 1, 1, 0.25, 0.5)}
+
+
 GOOD = {"ano": 2023, "sigla_uf": "SP", "id_municipio": "3500105", "rede": 0, "taxa_alfabetizacao": 0.5, "record_id": "r1"}
 
 
@@ -71,7 +95,7 @@ GOOD = {"ano": 2023, "sigla_uf": "SP", "id_municipio": "3500105", "rede": 0, "ta
     ("record_id_unique", [{}, {}]),
 ])
 def test_each_check_sees_its_own_fault(spark, check, rows):
-    schema = "ano int, sigla_uf string, id_municipio string, rede int, taxa_alfabetizacao double, record_id string"
+    schema = f"{CITY}, taxa_alfabetizacao double, record_id string"
     assert set(GOOD) <= set(SILVER_COLUMNS)
     silver = spark.createDataFrame([tuple((GOOD | r).values()) for r in rows], schema)
     uf = spark.createDataFrame([("SP",)], "sigla_uf string")
