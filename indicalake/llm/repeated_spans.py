@@ -4,10 +4,8 @@ Every string of ``length`` bytes is filed under the smallest hash of its short
 grams.  Equal strings share it, so neighbouring strings with one smallest hash
 form a run that only has to be compared with other runs of that hash.  Runs
 that are equal as a whole are repeated throughout.  The rest, mostly where a
-repeated passage ends, goes through a suffix sort: a mergesort whose comparisons
-find the common extension of two suffixes by binary search over prefix hashes.
-Neighbours in that order that agree over ``length`` bytes, checked byte by byte,
-are repeated.
+repeated passage ends, goes through a suffix sort.  Neighbours in that order that
+agree over ``length`` bytes are repeated.
 """
 
 from __future__ import annotations
@@ -19,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicalake.llm.text_scan import BASE, Block, blocks, powers, prefix_sums, span_hash
-from indicalake.session import materialize, number_rows
+from indicalake.llm.text_scan import Block, blocks, prefix_sums, span_hash
+from indicalake.session import materialize, number_rows, recorded_copies, release
 
 # Runs of one hash that are sorted together; more are dealt over several sorts.
 RUNS_PER_SORT = 400
@@ -56,57 +54,12 @@ def find_runs(block: Block, length: int, gram: int) -> tuple[np.ndarray, ...]:
             span_hash(prefix, starts, lasts + length).view(np.int64))
 
 
-class SuffixSorter:
-    """Sorts suffixes of a text by their first ``length`` bytes."""
-
-    def __init__(self, data: np.ndarray, length: int):
-        self.data, self.length = data, length
-        self.prefix, self.powers = prefix_sums(data), powers(BASE, len(data) + 1)
-
-    def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The number of equal bytes from ``a`` and ``b`` on, up to ``length``."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
-        for _ in range(self.length.bit_length()):
-            middle = (low + high + 1) >> 1
-            same = ((self.prefix[a + middle] - self.prefix[a]) * self.powers[b]
-                    == (self.prefix[b + middle] - self.prefix[b]) * self.powers[a])
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return np.minimum(low, self.length)
-
-    def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        shared = self.common_extension(a, b)
-        inner = np.minimum(shared, self.length - 1)
-        return (shared < self.length) & (self.data[a + inner] < self.data[b + inner])
-
-    def sort(self, suffixes: np.ndarray) -> np.ndarray:
-        """Bottom-up mergesort; an element's place in a merge is its own plus its rank in the other run."""
-        order, width, n = suffixes.copy(), 1, len(suffixes)
-        at = np.arange(n)
-        while width < n:
-            run = at // width
-            left, other = run % 2 == 0, np.minimum((run ^ 1) * width, n)
-            low, high = other.copy(), np.minimum(other + width, n)
-            active = np.flatnonzero(low < high)
-            while len(active):
-                middle = (low[active] + high[active]) >> 1
-                own, met, from_left = order[active], order[middle], left[active]
-                before = self.less(np.where(from_left, met, own), np.where(from_left, own, met)) == from_left
-                low[active] = np.where(before, middle + 1, low[active])
-                high[active] = np.where(before, high[active], middle)
-                active = active[low[active] < high[active]]
-            merged = np.empty_like(order)
-            merged[(run & ~1) * width + (at - run * width) + (low - other)] = order
-            order, width = merged, width * 2
-        return order
-
-    def repeated(self, suffixes: np.ndarray) -> np.ndarray:
-        """Those of ``suffixes`` whose first ``length`` bytes another one shares."""
-        order = self.sort(suffixes)
-        a, b = order[:-1], order[1:]
-        equal = np.flatnonzero(self.common_extension(a, b) == self.length)
-        views = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
-        equal = equal[[np.array_equal(views[x], views[y]) for x, y in zip(a[equal], b[equal])]] if len(equal) else equal
-        return np.unique(np.concatenate([a[equal], b[equal]]))
+def repeated(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
+    """Those of ``suffixes`` whose first ``length`` bytes another one shares, found by sorting them."""
+    heads = np.lib.stride_tricks.sliding_window_view(data, length)[suffixes]
+    order = np.argsort(heads.view(f"S{length}").ravel())
+    equal = np.flatnonzero((heads[order[1:]] == heads[order[:-1]]).all(axis=1))
+    return np.unique(suffixes[np.concatenate([order[equal], order[equal + 1]])])
 
 
 def sort_runs(length: int):
@@ -115,7 +68,7 @@ def sort_runs(length: int):
         data = np.frombuffer(b"".join(r["bytes"] for r in rows), np.uint8)
         base = np.cumsum([0] + [len(r["bytes"]) for r in rows])
         suffixes = np.concatenate([np.asarray(r["starts"], np.int64) + b for r, b in zip(rows, base)])
-        found = SuffixSorter(data, length).repeated(suffixes)
+        found = repeated(data, suffixes, length)
         of = np.searchsorted(base, found, side="right") - 1
         new = np.ones(len(found), bool)
         new[1:] = (np.diff(found) != 1) | (np.diff(of) != 0)
@@ -142,7 +95,9 @@ def sort_runs(length: int):
 
 
 def repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """``row, start, end`` of strings of ``length`` bytes or more that also start elsewhere; they may overlap."""
+    """``row, start, end`` of strings of ``length`` bytes or more that also start elsewhere; they may overlap.
+
+    ``texts`` has the columns ``row, id, text``."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, block in blocks(batch.column(1)):
@@ -151,19 +106,22 @@ def repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
                     [batch.column(0).slice(first, end - first).take(pa.array(docs)), *map(pa.array, found)],
                     ["row", "first", "last", "gram", "context"])
 
-    runs = materialize(texts.mapInArrow(scan, "row long, first long, last long, gram long, context long"))
+    with recorded_copies() as made:
+        every = materialize(texts.select("row", "text").mapInArrow(scan, "row long, first long, last long, gram long, context long"))
+        met_again = every.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+        runs = materialize(every.join(met_again, "gram", "left_semi"))
+        release(texts.sparkSession, [made.pop(0)])  # most runs are the only ones of their gram
     contexts = runs.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one"))
-    grams = contexts.groupBy("gram").agg(F.count("*").alias("n_contexts"), F.sum("n").alias("n_runs")).filter("n_runs > 1")
-    shared = materialize(contexts.join(grams.drop("n_runs"), "gram"))
+    shared = materialize(contexts.join(contexts.groupBy("gram").agg(F.count("*").alias("n_contexts")), "gram"))
     whole = (runs.join(shared.filter("n > 1").select("gram", "context"), ["gram", "context"])
              .select("row", F.col("first").alias("start"), (F.col("last") + length).alias("end")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row, data = batch.column(0)[i].as_py(), (batch.column(1)[i].as_py() or "").encode()
+                row, data = batch.column("row")[i].as_py(), (batch.column("text")[i].as_py() or "").encode()
                 out = []
-                for r in batch.column(2)[i].as_py():
+                for r in batch.column("runs")[i].as_py():
                     piece = data[r["first"]:r["last"] + length]
                     starts, parts = np.arange(r["last"] - r["first"] + 1), -(-r["n_contexts"] // RUNS_PER_SORT)
                     prefix = prefix_sums(np.frombuffer(piece, np.uint8)) if parts > 1 else None
@@ -176,7 +134,7 @@ def repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
     unsure = (shared.filter("n_contexts > 1").groupBy(F.col("one.row").alias("row"))
               .agg(F.collect_list(F.struct("gram", "n_contexts", "one.first", "one.last")).alias("runs")))
-    partly = (texts.join(unsure, "row").select("row", "text", "runs")
+    partly = (texts.join(unsure, "row")  # with all columns, so that the caller's join can use the same shuffle
               .mapInArrow(cut, "gram long, part long, row long, first long, bytes binary, starts array<int>")
               .repartition("gram", "part").sortWithinPartitions("gram", "part")
               .mapInArrow(sort_runs(length), "row long, start long, end long"))
@@ -192,8 +150,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bytes.  All copies go, the first included.  Null texts count as empty, and texts
     shorter than ``length`` stay whole.  ``row`` tells the rows apart.
     """
-    texts = number_rows(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))).select("row", "doc.*")
-    spans = (repeated_spans(texts.select("row", "text"), length, gram)
+    texts = number_rows(docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"))).select(
+        "row", "doc.id", "doc.text").filter("row IS NOT NULL")
+    spans = (repeated_spans(texts, length, gram)
              .groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

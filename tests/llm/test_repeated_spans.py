@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from indicalake.llm import repeated_spans
+from indicalake.session import recorded_copies
 
 
 def expected(texts: list[str | None], length: int) -> list[tuple]:
@@ -33,3 +34,13 @@ def test_equals_counting_all_windows(spark, monkeypatch):
     got = repeated_spans.remove_repeated(docs, length=40, gram=10).collect()
     assert sorted((r.n_bytes, len(r.spans), bytes(r.kept)) for r in got) == expected(texts, 40)
     assert repeated_spans.remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_strings_met_only_once_are_not_stored_on(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh ", k=500)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    with recorded_copies() as made:
+        repeated_spans.remove_repeated(docs, length=40, gram=10)
+    stored = [t for t in map(spark.read.parquet, made) if {"row", "gram"} <= set(t.columns)]
+    assert len(stored) == 1 and stored[0].select("row").distinct().count() == 2
