@@ -65,13 +65,13 @@ def passages(block: Block) -> np.ndarray:
     return np.cumsum((place % PASSAGE_WORDS == 0)) - 1
 
 
-def fit_directions(texts: DataFrame, fit_documents: int) -> np.ndarray:
+def fit_directions(texts: DataFrame) -> np.ndarray:
     """Word vectors: each cell's inverse document frequency times its part in the leading
     singular vectors of all TF-IDF passages.
 
-    One pass counts the words of all texts.  A second multiplies the passages'
+    One pass over all texts counts the words.  A second multiplies the passages'
     matrix with a random one and back, from which a Nystroem step gives singular
-    vectors and values; it reads about ``fit_documents`` texts, chosen by hash.
+    vectors and values.
     """
     cells = 1 << CELL_BITS
 
@@ -97,9 +97,7 @@ def fit_directions(texts: DataFrame, fit_documents: int) -> np.ndarray:
         met = cell[order][starts]
         total[met] += np.add.reduceat(product[passage[order]], starts) * idf[met][:, None]
 
-    share = int((1 << 30) * min(1.0, fit_documents / max(texts.count(), 1)))
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
-    sketch = summed_over(sample, multiply, (cells, DIMENSIONS))
+    sketch = summed_over(texts, multiply, (cells, DIMENSIONS))
     basis, upper = np.linalg.qr(sketch)
     values, vectors = np.linalg.eigh(upper @ np.linalg.pinv(random.T @ sketch, hermitian=True, rcond=1e-8) @ upper.T)
     order = np.argsort(-values)[1:]  # the first direction only tells how common the words are
@@ -229,10 +227,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def leaks_in(texts: DataFrame, benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text",
-             closeness: float = 0.4, least: float = 0.6, items_at_once: int = 20_000, fit_documents: int = 20_000) -> DataFrame:
+             closeness: float = 0.4, least: float = 0.6, items_at_once: int = 20_000) -> DataFrame:
     """``row, id, item, cosine, share``: ``find_leaks`` for a stored table ``row, id, text``."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text IS NOT NULL").distinct()
-    context, vectors = texts.sparkSession.sparkContext, fit_directions(texts.select("text"), fit_documents)
+    context, vectors = texts.sparkSession.sparkContext, fit_directions(texts.select("text"))
     word_vectors, n_blocks = context.broadcast(vectors), max(1, -(-items.count() // items_at_once))
     types = {x: d.schema[x].dataType.simpleString() for x, d in (("id", texts), ("item", items))}
     found = None

@@ -2,6 +2,7 @@
 
 import random
 
+from indicalake.llm import semantic_leaks
 from indicalake.llm.semantic_leaks import common_subsequence, drop_leaks, find_leaks
 
 
@@ -57,3 +58,11 @@ def test_much_reworded_short_and_letterless_items_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
     assert all(d == i for d, i in found) and {d for d, _ in found} >= set(range(40, 47))
     assert len(found) >= 0.9 * len(items)
+
+
+def test_directions_are_fitted_on_all_texts(spark, monkeypatch):
+    seen, summed_over = [], semantic_leaks.summed_over
+    monkeypatch.setattr(semantic_leaks, "summed_over", lambda texts, *rest: seen.append(texts.count()) or summed_over(texts, *rest))
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('made up text ', translate(id, '0123456789', 'abcdefghij')) AS text")
+    find_leaks(docs, spark.createDataFrame([(1, "made up")], "item_id long, text string"))
+    assert seen == [40_000, 40_000]
