@@ -100,7 +100,9 @@ def fit_directions(texts: DataFrame) -> np.ndarray:
     sketch = summed_over(texts, multiply, (cells, DIMENSIONS))
     basis, upper = np.linalg.qr(sketch)
     values, vectors = np.linalg.eigh(upper @ np.linalg.pinv(random.T @ sketch, hermitian=True, rcond=1e-8) @ upper.T)
-    order = np.argsort(-values)[1:]  # the first direction only tells how common the words are
+    order = np.argsort(-values)
+    telling = order[1:][values[order[1:]] > 1e-6 * values[order[0]]]  # the first only tells how common the words are
+    order = telling if len(telling) else order[:1]  # the rest is rounding noise, which scaling would blow up
     scale = np.sqrt(np.maximum(values[order], 1e-9))  # all directions count alike
     return (idf[:, None] * (basis @ vectors[:, order]) / scale).astype(np.float32)
 

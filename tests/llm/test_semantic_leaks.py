@@ -66,3 +66,11 @@ def test_directions_are_fitted_on_all_texts(spark, monkeypatch):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "concat('made up text ', translate(id, '0123456789', 'abcdefghij')) AS text")
     find_leaks(docs, spark.createDataFrame([(1, "made up")], "item_id long, text string"))
     assert seen == [40_000, 40_000]
+
+
+def test_directions_hold_no_rounding_noise(spark):
+    leak = "which river carries the heaviest barges between the old mill and the harbour"
+    docs = spark.createDataFrame([(i, leak) for i in range(12)], "doc_id long, text string")
+    assert semantic_leaks.fit_directions(docs.select("text")).shape[1] == 1  # equal texts differ in nothing
+    found = find_leaks(docs, spark.createDataFrame([(1, leak)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(12))
