@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from indicalake.operators.canonical import first_deliveries
 from indicalake.operators.stats import exact_percentiles
 from indicalake.operators.validation import (
-    is_json_integer, is_json_number, parse_payload,
+    is_json_integer, is_json_number, json_string, parse_payload,
 )
 from indicalake.session import materialize
 from indicalake.sources.schemas import EVENT_FIELDS
@@ -69,8 +69,7 @@ def payload_shape(eventos: DataFrame) -> DataFrame:
     values of the wrong JSON type, plus one 'extra' row for unexpected keys."""
     p = parse_payload(eventos).filter(F.col("_v").isNotNull())
     names = [k for k, _ in EVENT_FIELDS]
-    versao = F.when(F.col("_t_schema_version") == "STRING",
-                    F.expr("variant_get(_v, '$.schema_version', 'string')"))
+    versao = json_string("schema_version")
 
     def wrong(k):
         t = F.col(f"_t_{k}")

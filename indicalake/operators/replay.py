@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from indicalake.operators.canonical import first_deliveries
 from indicalake.sources.sinks import path_exists
 
 
-def percent_rate_candidates(events_validated: DataFrame) -> DataFrame:
-    """Rejected deliveries whose only fault is a rate sent in percent (a JSON
-    number in (1, 100]), repaired by dividing it by 100."""
-    raw = F.expr("variant_get(try_parse_json(payload), '$.taxa_alfabetizacao', 'double')")
-    kind = F.expr("schema_of_variant(variant_get(try_parse_json(payload), '$.taxa_alfabetizacao'))")
-    numeric = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    only_rate = F.col("failures") == F.array(F.lit("rate"))
-    c = events_validated.filter(only_rate).select("*", raw.alias("_pct"), numeric.alias("_num"))
-    return (c.filter(F.col("_num") & (F.col("_pct") > 1) & (F.col("_pct") <= 100))
-            .withColumn("taxa_alfabetizacao", F.col("_pct") / 100.0))
+REPAIRED = ["chegada", "seq", "event_time", "ano", "sigla_uf", "id_municipio", "rede", "taxa_alfabetizacao", "source"]
+
+
+def percent_rate_repairs(events_validated: DataFrame) -> DataFrame:
+    """``event_id`` and ``REPAIRED`` columns of events rejected only for a rate sent in percent
+    (a JSON number in (1, 100]), which is divided by 100.
+
+    An event id keeps its earliest such delivery, and none if any delivery of it is valid.  Both
+    follow from one grouping, so every event is read and validated once.
+    """
+    percent = (F.col("failures") == F.array(F.lit("rate"))) & (F.col("_sent_rate") > 1) & (F.col("_sent_rate") <= 100)
+    repaired = F.struct(*[(F.col("_sent_rate") / 100.0).alias(c) if c == "taxa_alfabetizacao" else F.col(c) for c in REPAIRED])
+    return (events_validated.filter(F.col("valido") | percent)
+            .groupBy("event_id").agg(F.bool_or("valido").alias("_valid"), F.min(F.when(~F.col("valido"), repaired)).alias("_r"))
+            .filter(~F.col("_valid")).select("event_id", "_r.*"))
 
 
 def replay_percent_rates(run, events_validated: DataFrame) -> None:
@@ -27,22 +31,15 @@ def replay_percent_rates(run, events_validated: DataFrame) -> None:
     Each republished event gets a new id derived from the original id and
     the replay run, keeps the original id, and the replay is audited.
     """
-    valid_ids = events_validated.filter("valido").select("event_id").distinct()
-    cands = percent_rate_candidates(events_validated)
-    orig = F.expr("variant_get(try_parse_json(payload), '$.event_id', 'string')")
-    cands = cands.withColumn("event_id", orig)
-    fresh = cands.join(valid_ids, "event_id", "left_anti")
+    fresh = percent_rate_repairs(events_validated)
     path = run.path("replays")
     if path_exists(run.spark, path):
         done = run.spark.read.parquet(path).select(F.col("event_id_original").alias("event_id"))
         fresh = fresh.join(done, "event_id", "left_anti")
-    first = first_deliveries(fresh.select("event_id", "chegada", "seq", "event_time", "ano",
-                                          "sigla_uf", "id_municipio", "rede",
-                                          "taxa_alfabetizacao", "source"))
     h = F.sha2(F.concat_ws("|", F.col("event_id"), F.lit(run.run_id)), 256)
     new_id = F.concat_ws("-", *[F.substring(h, a, n) for a, n in
                                 ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
-    out = first.select(F.col("event_id").alias("event_id_original"), new_id.alias("event_id"),
+    out = fresh.select(F.col("event_id").alias("event_id_original"), new_id.alias("event_id"),
                        "seq", "event_time", "ano", "sigla_uf", "id_municipio", "rede",
                        "taxa_alfabetizacao", "source", F.lit(run.run_id).alias("replay_run_id"))
     # append-only: ids already replayed were removed above, so a rerun appends nothing
