@@ -5,9 +5,12 @@ import json
 
 import pytest
 
-from indicalake.plans import jobs
-from indicalake.plans.lakehouse import Lakehouse
+from indicalake.operators import validation
 from indicalake.operators.replay import percent_rate_repairs
+from indicalake.operators.validation import typed_events
+from indicalake.plans import jobs, pipeline
+from indicalake.plans.lakehouse import Lakehouse
+from indicalake.session import new_workspace
 from indicalake.sources.schemas import RAW_SCHEMAS
 from indicalake.sources.tables import RawTables
 
@@ -39,3 +42,20 @@ def test_percent_rates_are_repaired_in_one_pass(spark, folder):
     assert parsers(repairs) == 1
     assert [(r.seq, r.taxa_alfabetizacao) for r in repairs.collect()] == [(3, 0.8)]
     assert [r.seq for r in jobs.quarantine_replay(spark, folder).collect()] == [3]
+
+
+def test_the_daily_run_reads_event_json_once(spark, folder, monkeypatch):
+    calls = []
+
+    def counted(eventos):
+        calls.append(1)
+        return typed_events(eventos)
+
+    monkeypatch.setattr(pipeline, "typed_events", counted)
+    monkeypatch.setattr(validation, "typed_events", counted)
+    run = pipeline.Run(spark, RawTables(spark, folder), new_workspace(spark, "once"), "once")
+    silver = pipeline.run_tasks(run, ["setup", "bronze_batch", "bronze_streaming", "silver"]).filter("task_name = 'silver'").first()
+    assert len(calls) == 1
+    alone = jobs.stage_audit(spark, folder).first()
+    counts = ("rows_read", "rows_written", "rows_rejected", "max_event_time")
+    assert [silver[c] for c in counts] == [alone[c] for c in counts] and silver.rows_read == 10
