@@ -44,7 +44,7 @@ def test_percent_rates_are_repaired_in_one_pass(spark, folder):
     assert [r.seq for r in jobs.quarantine_replay(spark, folder).collect()] == [3]
 
 
-@pytest.mark.parametrize("job", [jobs.count_reconciliation])
+@pytest.mark.parametrize("job", [jobs.count_reconciliation, jobs.municipality_lookup])
 def test_reports_read_stored_results(spark, folder, job):
     report = job(spark, folder)
     assert parsers(report) == 0 and report.count() > 0
