@@ -13,7 +13,7 @@ import json
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -156,23 +156,35 @@ class WordEncoder:
     words between ASCII white space, one after the other.
     """
 
-    LIMIT = 400_000
+    LIMIT = 1_000_000  # words, of about 200 bytes each
+    MARK = b"\x1f"
 
     def __init__(self, tokenizer, id_type: str):
         self.tokenizer, self.id_type, self.known = tokenizer, id_type, {}
+        self.mark = self._ids([self.MARK.decode()])[0]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of words.  They are encoded as one text with a mark between
+        any two, which takes less time than one by one."""
+        joined = [w for w in words if self.MARK not in w] if len(self.mark) == 1 else []
+        single = list(set(words).difference(joined))
+        self.known.update((w, np.array(ids, self.id_type).tobytes()) for w, ids in zip(single, self._ids([w.decode() for w in single])))
+        if joined:
+            ids = np.array(self._ids([(b" " + self.MARK + b" ").join(joined).decode()])[0], self.id_type)
+            marks, data, width = np.flatnonzero(ids == self.mark[0]), ids.tobytes(), ids.itemsize
+            starts, ends = [0, *((marks + 1) * width).tolist()], [*(marks * width).tolist(), len(data)]
+            self.known.update((w, data[a:b]) for w, a, b in zip(joined, starts, ends, strict=True))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         split = [(t or "").encode().split() for t in texts]
-        if len(self.known) > self.LIMIT:
-            self.known = {}
-        missing = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(missing), 10_000):
-            part = missing[at:at + 10_000]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
-            width = np.dtype(self.id_type).itemsize
-            ids = np.fromiter(chain.from_iterable(encoded), self.id_type).tobytes()
-            ends = [0, *accumulate(len(x) * width for x in encoded)]
-            self.known.update((w, ids[a:b]) for w, a, b in zip(part, ends, ends[1:]))
+        if len(self.known) > self.LIMIT:  # frequent words were met first
+            self.known = dict(islice(self.known.items(), self.LIMIT // 2))
+        missing = list(set().union(*split).difference(self.known))
+        for at in range(0, len(missing), 200):  # the tokenizer slows down on longer texts
+            self.learn(missing[at:at + 200])
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from indicalake.llm import queries
-from indicalake.llm.id_files import EliasFano, map_documents, write_id_files
+from indicalake.llm.id_files import EliasFano, WordEncoder, map_documents, write_id_files
 from indicalake.llm.token_counts import count_tokens
 from indicalake.session import new_workspace
 
@@ -55,6 +55,22 @@ def test_id_files_round_trip(spark, docs):
     assert map_documents(empty, len, "long").count() == 0
 
 
+def test_new_words_are_encoded_together():
+    library, calls = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json")), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder, texts = WordEncoder(Counted(), "<u2"), [*TEXTS, " ".join(f"wörd{i}'s" for i in range(1000)), "a\x1fb \x1f"]
+    encoder.LIMIT = 300
+    for _ in range(2):  # the second time some words are remembered
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u2").tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert len(calls) < 100
+
+
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5, 5, 9, 1000, 1000, 2**40], list(range(0, 9000, 3))])
 def test_elias_fano_select(values):
     back = EliasFano.load(EliasFano.encode(np.array(values, np.uint64)).dump())
