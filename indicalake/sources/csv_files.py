@@ -32,12 +32,12 @@ def fields_of(line: Column, delimiter: str, n: int) -> Column:
     field = rf'("(?:[^"]++|"")*+"|[^"{d}]*+)'
     record = r"\A" + d.join([field] * n) + r"\z"
 
-    def value(i: int) -> Column:
-        raw = F.regexp_extract(line, record, i)
+    def value(raw: Column) -> Column:
         quoted = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
         return F.when(raw.startswith('"'), quoted).when(raw != "", raw)
 
-    return F.when(line.rlike(record), F.array(*[value(i + 1) for i in range(n)]))
+    raw = F.array(*[F.regexp_extract(line, record, i + 1) for i in range(n)])  # the function below reads each once
+    return F.when(line.rlike(record), F.transform(raw, value))
 
 
 def with_header(files: DataFrame, delimiter: str = ",", columns: tuple[str, ...] = CSV_COLUMNS) -> DataFrame:

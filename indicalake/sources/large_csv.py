@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from indicalake.session import materialize
 from indicalake.sources.csv_files import CSV_COLUMNS, fields_of
 
+STRETCH = 1 << 16  # lines that are summed up in one piece
+
 
 def with_total_before(lines: DataFrame, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over all earlier lines of the file.
 
-    Lines are summed within their split, and splits, of which there are few, within
-    their file.  So no task handles more than one split's lines at once.
+    Lines are summed within their stretch of a split, and stretches, of which there are
+    few, within their file.  So a split's lines are shared out among many tasks.
     """
-    order = Window.partitionBy("arquivo", "split").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy("arquivo").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (lines.groupBy("arquivo", "split").agg(F.sum(value).alias("_sum"))
-              .select("arquivo", "split", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
-    return (lines.withColumn("_here", F.coalesce(F.sum(value).over(order), F.lit(0))).join(splits, ["arquivo", "split"])
+    stretch = ["arquivo", "split", "stretch"]
+    order = Window.partitionBy(*stretch).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("arquivo").orderBy("split", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (lines.groupBy(*stretch).agg(F.sum(value).alias("_sum"))
+            .select(*stretch, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    return (lines.withColumn("_here", F.coalesce(F.sum(value).over(order), F.lit(0))).join(sums, stretch)
             .withColumn(name, F.col("_before") + F.col("_here")).drop("_before", "_here"))
 
 
@@ -34,10 +37,11 @@ def csv_lines(spark: SparkSession, path: str) -> DataFrame:
     quotes = F.length("texto") - F.length(F.replace("texto", F.lit('"'), F.lit("")))
     lines = materialize(spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("texto"), F.col("_metadata.file_path").alias("arquivo"),
-        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")))
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"))
+        .withColumn("stretch", F.floor(F.col("place") / STRETCH)))
     lines = with_total_before(with_total_before(lines, F.lit(1), "_lines"), quotes, "_quotes")
     begins = F.col("_quotes") % 2 == 0
-    lines = materialize(lines.select("arquivo", "split", "place", "texto", (F.col("_lines") + 1).alias("linha"),
+    lines = materialize(lines.select("arquivo", "split", "stretch", "place", "texto", (F.col("_lines") + 1).alias("linha"),
                                      begins.alias("begins"), (begins & (quotes % 2 == 0)).alias("alone")))
     begun = F.col("begins").cast("int")
     return with_total_before(lines, begun, "_records").select(
@@ -63,7 +67,7 @@ def read_large_csv(spark: SparkSession, path: str, delimiter: str = ",",
     first = fields_of(F.regexp_replace("texto", r"\r\z", ""), delimiter, len(columns))
     headers = (lines.filter("linha = 1").select("arquivo", first.alias("header"))
                .filter(F.array_sort("header") == F.array(*[F.lit(c) for c in sorted(columns)])))
-    rows = (records.filter((F.col("linha") > 1) & F.col("_raw").rlike(r"[^ \t\r]")).join(headers, "arquivo")
+    rows = (records.filter((F.col("linha") > 1) & F.col("_raw").rlike(r"[^ \t\r]")).join(F.broadcast(headers), "arquivo")
             .withColumn("_raw", F.regexp_replace("_raw", r"\r\z", ""))
             .withColumn("fields", fields_of(F.col("_raw"), delimiter, len(columns))))
     named = [F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in columns]

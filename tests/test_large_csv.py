@@ -5,9 +5,11 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from indicalake.sources import large_csv
 from indicalake.sources.csv_files import CSV_COLUMNS
-from indicalake.sources.large_csv import read_large_csv
+from indicalake.sources.large_csv import csv_lines, read_large_csv
 
 
 @pytest.fixture
@@ -52,3 +54,15 @@ def test_broken_records_and_foreign_files(spark, tmp_path):
     (tmp_path / "c.csv").write_text("")
     found = {r.linha: (r.corrupt, r._raw) for r in read_large_csv(spark, str(tmp_path)).collect()}
     assert found == {2: (False, "1,2,3,4,5,6"), 4: (True, "1,2"), 5: (True, '1,2,3,4,5,x"y"')}
+
+
+def test_lines_of_one_split_are_shared_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "STRETCH", 10, raising=False)
+    (tmp_path / "one.csv").write_text("".join(f"line {i}\n" for i in range(1, 401)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = csv_lines(spark, str(tmp_path)).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.linha, r.registro, r.texto) for r in rows) == [(i, i, f"line {i}") for i in range(1, 401)]
+    assert len({r.task for r in rows}) > 1
