@@ -1,10 +1,12 @@
 """Versioned tables: atomic publication, merges that touch few buckets, upkeep."""
 
+import glob
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from indicalake.session import materialize
 from indicalake.sources.store import TableStore
 
 
@@ -69,6 +71,22 @@ def test_merging_in_any_order_keeps_the_greatest(spark, store):
     assert len(changed) == 1 and store.read("t").filter("v = 'new'").count() == 1
 
 
+def test_merging_stores_only_new_rows_twice(spark, store, monkeypatch):
+    copied = []
+    monkeypatch.setattr("indicalake.sources.store.materialize", lambda df: copied.append(materialize(df)) or copied[-1])
+    monkeypatch.setattr("indicalake.sources.store.release", lambda *args: None)
+    df = spark.range(100).select("id", F.lit(1).alias("o"), F.hash("id").alias("h"))
+    derived = {"h": F.hash("id")}
+    assert store.merge("t", df, ["id"], "o", "one", 4, unique=True, derived=derived) == 100 and not copied
+    late = df.filter("id < 3").withColumn("o", F.col("id").cast("int"))  # 0 loses, 1 is a tie, 2 wins
+    assert store.merge("t", late, ["id"], "o", "two", 4, unique=True, derived=derived) == 1
+    assert [c.count() for c in copied] == [3]
+    assert rows(store.read("t")) == rows(df.withColumn("o", F.when(F.col("id") == 2, 2).otherwise(1)))
+    versions = {f.rsplit("/_part=")[0] for f in store.files("t")}
+    kept = [f for v in versions for f in glob.glob(f"{v.removeprefix('file://')}/_part=*")]
+    assert len(versions) == 2 and len(kept) == len(store.parts("t")) + 1  # but for the part that was replaced
+
+
 def test_upkeep_merges_files_and_removes_old_versions_after_their_time(spark, store):
     store.publish({"t": spark.range(100).repartition(9)}, "one")
     assert len(store.files("t")) == 9
