@@ -10,7 +10,7 @@ from indicalake.operators.replay import percent_rate_repairs
 from indicalake.operators.validation import typed_events
 from indicalake.plans import jobs, pipeline
 from indicalake.plans.lakehouse import Lakehouse
-from indicalake.session import new_workspace
+from indicalake.session import materialize, new_workspace
 from indicalake.sources.schemas import RAW_SCHEMAS
 from indicalake.sources.tables import RawTables
 
@@ -50,6 +50,17 @@ def test_reports_read_stored_results(spark, folder, job):
     assert parsers(report) == 0 and report.count() > 0
 
 
+def test_serving_validates_all_input_once(spark, folder, monkeypatch):
+    stored, marts = [], []
+    monkeypatch.setattr(jobs, "materialize", lambda df: marts.append(df) or materialize(df))
+    monkeypatch.setattr(jobs, "release", lambda spark, made: stored.extend(made))
+    documents = jobs.serving_sync(spark, folder, cutoff="2025-01-01 12:00:00Z").collect()
+    assert [parsers(df) for df in marts] == [0, 0] and len(stored) == 4
+    assert [d.doc_key for d in documents] == ["2025|3550308|0"]
+    early, late = (df.first() for df in marts)
+    assert '"taxa_alfabetizacao_media":0.5,' in early.documento and early.documento != late.documento
+
+
 def test_the_daily_run_reads_event_json_once(spark, folder, monkeypatch):
     calls = []
 
